@@ -22,7 +22,7 @@ def literal_split(text: Column, delimiter: str) -> Column:
 
 def is_int32_text(field: Column) -> Column:
     """True when the text is an optional sign plus ASCII digits whose value fits a signed 32-bit int."""
-    return F.coalesce(field.rlike(INT_FIELD_PATTERN) & F.try_cast(field, "int").isNotNull(), F.lit(False))
+    return F.coalesce(field.rlike(INT_FIELD_PATTERN) & field.try_cast("int").isNotNull(), F.lit(False))
 
 
 def utc_day(ts: Column) -> Column:

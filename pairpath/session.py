@@ -34,11 +34,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_session(cores: int = 4, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int = 4, shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """A local session configured the way the jobs expect (adaptive execution on, UI off)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
