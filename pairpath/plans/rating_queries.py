@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import rating_stats as stats
-from pairpath.operators import ratings
+from pairpath.operators import ratings, similarity
 from pairpath.sources.tables import read_table
 
 
@@ -206,3 +206,69 @@ def validate_rating_events(spark: SparkSession, tables_dir: str, quarantine_path
     if quarantine_path is not None:
         stats.rating_quarantine(flagged).write.mode("overwrite").parquet(quarantine_path)
     return stats.validate_rating_events(flagged)
+
+
+_PAIR_MOMENTS_SQL = f"""
+WITH cur AS ({CURRENT_RATINGS_SQL})
+SELECT a.movie_id AS item1, b.movie_id AS item2, count(*) AS n_common,
+       sum(a.rating::BIGINT) AS s1, sum(b.rating::BIGINT) AS s2,
+       sum(a.rating::BIGINT * a.rating) AS s11, sum(b.rating::BIGINT * b.rating) AS s22,
+       sum(a.rating::BIGINT * b.rating) AS s12
+FROM cur a JOIN cur b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY 1, 2
+"""
+
+ITEM_COSINE_SIMILARITY_SQL = f"""
+SELECT item1, item2, n_common,
+       CASE WHEN s11 <> 0 AND s22 <> 0 THEN s12 / (sqrt(s11::DOUBLE) * sqrt(s22::DOUBLE)) END AS cosine
+FROM ({_PAIR_MOMENTS_SQL})
+"""
+
+ITEM_PEARSON_SIMILARITY_SQL = f"""
+SELECT item1, item2, n_common,
+       CASE WHEN n_common >= 2 AND v1 <> 0 AND v2 <> 0 THEN cov::DOUBLE / (sqrt(v1::DOUBLE) * sqrt(v2::DOUBLE)) END
+       AS pearson
+FROM (SELECT *, n_common * s12 - s1 * s2 AS cov, n_common * s11 - s1 * s1 AS v1, n_common * s22 - s2 * s2 AS v2
+      FROM ({_PAIR_MOMENTS_SQL}))
+"""
+
+_DIRECTED_SIMILARITIES_SQL = f"""
+WITH s AS (SELECT * FROM ({ITEM_COSINE_SIMILARITY_SQL}) WHERE n_common >= 3 AND cosine IS NOT NULL)
+SELECT item1 AS movie_id, item2 AS other_movie_id, cosine, n_common FROM s
+UNION ALL SELECT item2, item1, cosine, n_common FROM s
+"""
+
+SIMILAR_ITEMS_TOP_K_SQL = f"""
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_movie_id, cosine, n_common FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id
+                               ORDER BY round(cosine, 9) DESC, n_common DESC, other_movie_id) AS rank
+  FROM ({_DIRECTED_SIMILARITIES_SQL})) WHERE rank <= 10
+"""
+
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""
+WITH cur AS ({CURRENT_RATINGS_SQL}),
+sims AS (SELECT movie_id AS j, other_movie_id AS movie_id, cosine AS sim FROM ({_DIRECTED_SIMILARITIES_SQL})),
+scored AS (
+  SELECT c.user_id, s.movie_id, sum(s.sim * c.rating) / sum(abs(s.sim)) AS score
+  FROM cur c JOIN sims s ON c.movie_id = s.j GROUP BY 1, 2 HAVING sum(abs(s.sim)) > 0),
+cand AS (SELECT * FROM scored s WHERE NOT EXISTS (
+  SELECT 1 FROM cur c WHERE c.user_id = s.user_id AND c.movie_id = s.movie_id))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM cand)
+WHERE rank <= 10
+"""
+
+
+def item_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.item_cosine_similarity(_current(spark, tables_dir))
+
+
+def item_pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.item_pearson_similarity(_current(spark, tables_dir))
+
+
+def similar_items_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_items_top_k(_current(spark, tables_dir), k=10, min_common=3)
+
+
+def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.item_based_recommendations(_current(spark, tables_dir), k=10, min_common=3)
