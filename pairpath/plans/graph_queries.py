@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairpath.operators import graph_algorithms as G
 from pairpath.operators import links as L
 from pairpath.operators import paths as P
 from pairpath.sources import text_lines
@@ -201,3 +202,42 @@ def validate_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = text_lines.read_edge_lines(read_table(spark, tables_dir, "edge_lines"), strict=False).rows
     return text_lines.last_line_wins(rows, ("src", "dst"), "weight")
+
+
+WEAKLY_CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({CURRENT_LINKS_SQL}),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+v AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+r(node, other) AS (
+  SELECT node, node FROM v
+  UNION
+  SELECT r.node, u.b FROM r JOIN u ON u.a = r.other)
+SELECT node, min(other) AS component FROM r GROUP BY node
+"""
+
+PAGERANK_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({CURRENT_LINKS_SQL})),
+v AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+n AS (SELECT count(*)::DOUBLE AS n FROM v),
+w AS (SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS share FROM e),
+it(k, node, y) AS (
+  SELECT 0, node, 1.0 / (SELECT n FROM n) FROM v
+  UNION ALL
+  SELECT s.k + 1, s.node, (1 - 0.85) / (SELECT n FROM n) + 0.85 * coalesce(c.c, 0)
+  FROM it s LEFT JOIN (SELECT w.dst, sum(t.y * w.share) AS c FROM it t JOIN w ON w.src = t.node GROUP BY w.dst) c
+    ON c.dst = s.node
+  WHERE s.k < 300)
+SELECT node, y / sum(y) OVER () AS rank FROM it WHERE k = 300
+"""
+
+
+def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.weakly_connected_components(_edges(spark, tables_dir))
+
+
+def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.pagerank(_edges(spark, tables_dir), damping=0.85)
+
+
+def approx_neighborhood_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.approx_neighborhood_size(_edges(spark, tables_dir))

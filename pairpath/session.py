@@ -47,3 +47,13 @@ def local_session(cores: int = 4, shuffle_partitions: int = 8, driver_memory: st
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Spark's broadcast join threshold in bytes (negative when broadcasting is off)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").lower().strip()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return int(float(raw[: -len(suffix)]) * units[suffix])
+    return int(raw)
