@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import rating_stats as stats
+from pairpath.operators import rating_models as models
 from pairpath.operators import ratings, similarity
 from pairpath.sources.tables import read_table
 
@@ -272,3 +273,48 @@ def similar_items_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.item_based_recommendations(_current(spark, tables_dir), k=10, min_common=3)
+
+
+BASELINE_RATING_PREDICTOR_SQL = f"""
+WITH u AS (SELECT * FROM ({CURRENT_RATINGS_SQL}) WHERE rating BETWEEN 1 AND 10),
+g AS (SELECT avg(rating) AS mu, count(*) AS n FROM u),
+m AS (SELECT movie_id, count(*) AS n, sum(rating - (SELECT mu FROM g)) / (25 + count(*)) AS bm FROM u GROUP BY 1),
+us AS (SELECT user_id, count(*) AS n, sum(rating - (SELECT mu FROM g) - m.bm) / (10 + count(*)) AS bu
+       FROM u JOIN m USING (movie_id) GROUP BY 1)
+SELECT 'global' AS kind, '' AS id, n, mu AS value FROM g
+UNION ALL SELECT 'movie', movie_id, n, bm FROM m
+UNION ALL SELECT 'user', user_id, n, bu FROM us
+"""
+
+APPROX_TOP_MOVIES_SQL = """
+SELECT movie_id, count(DISTINCT event_id) AS est_events FROM rating_events GROUP BY 1
+ORDER BY est_events DESC, movie_id LIMIT 20
+"""
+
+
+def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.approx_distinct_raters(_events(spark, tables_dir))
+
+
+def approx_daily_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.approx_daily_distinct_users(_events(spark, tables_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.approx_rating_quantiles(_current(spark, tables_dir))
+
+
+def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.approx_top_movies(_events(spark, tables_dir), k=20)
+
+
+def baseline_rating_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.baseline_rating_predictor(_current(spark, tables_dir), lm=25.0, lu=10.0)
+
+
+def als_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.als_factorization(_current(spark, tables_dir))
+
+
+def minhash_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.minhash_similar_items(_current(spark, tables_dir), threshold=0.5, min_raters=20)
