@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import links as L
+from pairpath.plans import graph_queries as graph_sql
 from pairpath.plans import file_jobs
 from pairpath.session import scratch_dir
 from pairpath.sources import text_lines
@@ -87,3 +88,6 @@ def shortest_paths_restart(spark: SparkSession, tables_dir: str, source: str = "
     state_dir = state_dir or scratch_dir(spark, "shortest_paths_restart")
     edge_df = L.edges(L.current_links(read_table(spark, tables_dir, "links")))
     return file_jobs.shortest_paths_resumable(edge_df, source, state_dir)
+
+
+SHORTEST_PATHS_RESTART_SQL = graph_sql.SHORTEST_PATHS_SQL
