@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path`` (0 when it does not exist)."""
     fs, p = _fs_path(spark, path)
