@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import rating_stats as stats
 from pairpath.operators import rating_models as models
-from pairpath.operators import ratings, similarity
+from pairpath.operators import incremental, ratings, similarity
+from pairpath.session import scratch_dir
 from pairpath.sources.tables import read_table
 
 
@@ -318,3 +319,12 @@ def als_factorization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minhash_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.minhash_similar_items(_current(spark, tables_dir), threshold=0.5, min_raters=20)
+
+
+CURRENT_RATINGS_MERGE_SQL = CURRENT_RATINGS_SQL
+
+
+def current_ratings_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current ratings maintained by daily arrival batches; ``store_dir`` keeps the stored table between runs."""
+    store_dir = store_dir or scratch_dir(spark, "current_ratings_merge")
+    return incremental.current_ratings_merge(_events(spark, tables_dir), store_dir)
