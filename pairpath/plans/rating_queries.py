@@ -328,3 +328,12 @@ def current_ratings_merge(spark: SparkSession, tables_dir: str, store_dir: str |
     """Current ratings maintained by daily arrival batches; ``store_dir`` keeps the stored table between runs."""
     store_dir = store_dir or scratch_dir(spark, "current_ratings_merge")
     return incremental.current_ratings_merge(_events(spark, tables_dir), store_dir)
+
+
+CO_RATINGS_INCREMENTAL_SQL = CO_RATINGS_SQL
+
+
+def co_ratings_incremental(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Co-ratings maintained by daily arrival batches; ``store_dir`` keeps the stored tables between runs."""
+    store_dir = store_dir or scratch_dir(spark, "co_ratings_incremental")
+    return incremental.co_ratings_incremental(_events(spark, tables_dir), store_dir)
