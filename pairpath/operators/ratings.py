@@ -55,7 +55,7 @@ def user_profiles(current: DataFrame) -> DataFrame:
 def profile_items(current: DataFrame) -> DataFrame:
     """Each user's movies in byte order of movie_id with 0-based ``pos`` and the rating."""
     numbered = number_within_groups(current.select("user_id", "movie_id", "rating"), ["user_id"], ["movie_id"])
-    return numbered.select("user_id", "pos", "movie_id", "rating")
+    return numbered.select("user_id", F.col("pos").cast("int").alias("pos"), "movie_id", "rating")
 
 
 def item_pairs(current: DataFrame, chunk_size: int = PAIR_CHUNK_SIZE) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairpath.functions.columns import is_int32_text, literal_split
 from pairpath.functions.dedup import latest_per_key
-from pairpath.functions.ranking import number_within_groups
+from pairpath.functions.ranking import number_chunks, stored
 
 RATING_DELIMITER = "::"
 EDGE_DELIMITER = ","
@@ -40,15 +40,16 @@ class ParsedLines:
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as ``(file, line_no, value)``.
 
-    Line numbers come from a global order of (file, byte offset of the split,
-    position inside the split), numbered within each file.
+    Each file block is read by one task in file order, so a line's number is
+    its offset in its block plus the lines of the file's earlier blocks; the
+    lines are stored once and never sorted or range-shuffled.
     """
     raw = (spark.read.text(path)
            .select(F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"), "value"))
-    numbered = number_within_groups(raw, ["file"], ["_block", "_seq"], name="_pos")
-    return numbered.select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "value")
+    numbered = number_chunks(stored(raw, "lines"), ["file"], "_block", "_seq", name="_pos")
+    return numbered.select("file", (F.col("_pos") + 1).alias("line_no"), "value")
 
 
 def _valid(fields: Column) -> Column:
