@@ -29,6 +29,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+# Keys with more entries than this are searched by way of components, not by comparing all pairs.
+CROWD = 64
 
 SEGMENTS = ((0, 23), (23, 23), (46, 18))  # first bit and width
 GOLAY_GENERATOR = 0xC75  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
@@ -126,32 +128,47 @@ def _close(a: str, b: str):
     return (F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS) & (F.col(a) != F.col(b))
 
 
-def link_fingerprints(prints: DataFrame) -> DataFrame:
+def _sides(keyed: DataFrame, *columns: str) -> DataFrame:
+    """Pairs of the two sides of each key; the columns ``fingerprint`` and ``part`` become a, b, part_a and part_b."""
+    name = lambda column, side: side if column == "fingerprint" else f"{column}_{side}"
+    one, two = (keyed.where(F.col("side") == i).select("key", *[F.col(c).alias(name(c, side)) for c in columns])
+                for i, side in enumerate("ab"))
+    return one.join(two, "key")
+
+
+def link_fingerprints(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``(node, component)`` for every fingerprint linked to another one, given distinct ``(fingerprint, n)``.
 
-    Thousands of near copies would link in all pairs. So the fingerprints of a
-    key are first linked only to the most frequent one among them. Pairs are
-    then compared only where a key still joins different components, which
-    finds every link that matters for the components.
+    Fingerprints that share a key with few others are compared with all of
+    them. Where thousands of near copies share one, that would list all their
+    pairs. Those are first linked only to the most frequent fingerprint of the
+    key, and pairs are then compared only where a key still joins different
+    components, which finds every link that matters for the components.
     """
     keys = stored(_keyed(prints), "simhash")
-    shared = keys.groupBy("key").agg(
-        F.max(F.struct("n", "fingerprint"))["fingerprint"].alias("hub"),
-        F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi")).where("lo <> hi").select("key", "hub")
-    met = stored(keys.join(shared, "key").select("key", "side", "fingerprint", "hub"), "simhash")
-    first = stored(connected_components(met.where(_close("fingerprint", "hub")).select(
-        F.col("fingerprint").alias("a"), F.col("hub").alias("b"))), "simhash")
+    crowds = stored(keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.max(F.struct("n", "fingerprint"))["fingerprint"].alias("hub")).where(
+        F.col("members") > crowd).select("key", "hub"), "simhash")
+    apart = keys.join(crowds, "key", "left_anti")
+    few = _sides(apart, "fingerprint").where(_close("a", "b")).select("a", "b")
+    met = stored(keys.join(crowds, "key").select("key", "side", "fingerprint", "hub"), "simhash")
+    first = stored(connected_components(few.unionByName(met.where(_close("fingerprint", "hub")).select(
+        F.col("fingerprint").alias("a"), F.col("hub").alias("b")))), "simhash")
     part = F.coalesce("component", "fingerprint").alias("part")
     placed = stored(met.join(first, met["fingerprint"] == first["node"], "left").select(
         "key", "side", "fingerprint", part), "simhash")
     mixed = placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi")
-    placed = placed.join(mixed.select("key"), "key")
-    one = placed.where("side = 0").select("key", F.col("fingerprint").alias("a"), F.col("part").alias("part_a"))
-    two = placed.where("side = 1").select("key", F.col("fingerprint").alias("b"), F.col("part").alias("part_b"))
-    pairs = one.join(two, "key").where(_close("a", "b") & (F.col("part_a") != F.col("part_b")))
-    return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
-        pairs.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()).unionByName(
-        pairs.select("a", F.col("part_a").alias("b")).distinct()))
+    pairs = _sides(placed.join(mixed.select("key"), "key"), "fingerprint", "part").where(
+        _close("a", "b") & (F.col("part_a") != F.col("part_b")))
+    bridges = stored(pairs.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "simhash")
+    if bridges.isEmpty():
+        return first
+    alone = bridges.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    joined = connected_components(bridges).withColumnRenamed("component", "whole")
+    known = first.unionByName(alone.join(first, F.col("a") == F.col("node"), "left_anti").select(
+        F.col("a").alias("node"), F.col("a").alias("component")))
+    return known.join(joined.withColumnRenamed("node", "part"), F.col("component") == F.col("part"), "left").select(
+        "node", F.coalesce("whole", "component").alias("component"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -86,7 +86,8 @@ def _brute_components(prints):
     return {i: top(i) for i in ids}
 
 
-def test_links_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [simhash_dedup.CROWD, 1])
+def test_links_match_brute_force(spark, crowd):
     rng = random.Random(3)
     prints, centre = {}, rng.getrandbits(64)
     for i in range(600):
@@ -94,7 +95,7 @@ def test_links_match_brute_force(spark):
         prints[i] = base ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5)))
     signed = [(v - (1 << 64) if v >> 63 else v) for v in prints.values()]
     table = spark.createDataFrame([(v, 1) for v in set(signed)], "fingerprint long, n long")
-    found = {r.node: r.component for r in simhash_dedup.link_fingerprints(table).collect()}
+    found = {r.node: r.component for r in simhash_dedup.link_fingerprints(table, crowd).collect()}
     want = _brute_components(prints)
     groups = {}
     for i, v in enumerate(signed):
