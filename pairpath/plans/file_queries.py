@@ -56,8 +56,11 @@ FROM cur a JOIN cur b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP
 """
 
 
-def read_ratings(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    return text_lines.read_rating_lines(read_table(spark, tables_dir, "rating_lines"), strict=strict).rows
+def read_ratings(spark: SparkSession, tables_dir: str, strict: bool = False,
+                 quarantine_dir: str | None = None) -> DataFrame:
+    """Typed rating rows of every valid line; malformed lines go to the quarantine table."""
+    parsed = text_lines.read_rating_lines(read_table(spark, tables_dir, "rating_lines"), strict=strict)
+    return text_lines.keep_quarantine(parsed, strict, quarantine_dir)
 
 
 def validate_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,8 +105,9 @@ SELECT node, CAST(min(level) AS INTEGER) AS level FROM r GROUP BY node
 
 ROUTE_LINK_USAGE_SQL = _SEARCH_SQL.format(
     links=CURRENT_LINKS_SQL, source=DEFAULT_SOURCE, cap="(SELECT count(*) - 1 FROM v)") + """
-SELECT path[i] AS src, path[i + 1] AS dst, count(*) AS n_routes
-FROM best, range(1, len(path)) AS t(i) WHERE node <> 'N0' GROUP BY 1, 2
+SELECT src, dst, count(*) AS n_routes FROM (
+  SELECT DISTINCT node, path[i] AS src, path[i + 1] AS dst FROM best, range(1, len(path)) AS t(i) WHERE node <> 'N0')
+GROUP BY 1, 2
 """
 
 _EDGE_LINE_FIELDS = """
@@ -189,10 +190,12 @@ def negative_cycle_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.negative_cycle_check(_edges(spark, tables_dir), requests)
 
 
-def read_edges(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+def read_edges(spark: SparkSession, tables_dir: str, strict: bool = False,
+               quarantine_dir: str | None = None) -> DataFrame:
     """Typed edge rows of every valid line.  The given edge files hold malformed lines, so the
     registered query reads leniently; ``strict=True`` fails on the first bad line instead."""
-    return text_lines.read_edge_lines(read_table(spark, tables_dir, "edge_lines"), strict=strict).rows
+    parsed = text_lines.read_edge_lines(read_table(spark, tables_dir, "edge_lines"), strict=strict)
+    return text_lines.keep_quarantine(parsed, strict, quarantine_dir)
 
 
 def validate_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:

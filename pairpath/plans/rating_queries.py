@@ -203,10 +203,9 @@ def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_rating_events(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Check counts; when ``quarantine_path`` is given, failing rows are written there first."""
+    """Check counts; failing rows are first written to ``quarantine_path``, by default under the checkpoint root."""
     flagged = stats.flag_rating_events(_events(spark, tables_dir), read_table(spark, tables_dir, "movies"))
-    if quarantine_path is not None:
-        stats.rating_quarantine(flagged).write.mode("overwrite").parquet(quarantine_path)
+    stats.rating_quarantine(flagged).write.parquet(quarantine_path or scratch_dir(spark, "quarantine"))
     return stats.validate_rating_events(flagged)
 
 

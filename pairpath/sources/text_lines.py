@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pairpath.functions.columns import is_int32_text, literal_split
 from pairpath.functions.dedup import latest_per_key
 from pairpath.functions.ranking import number_chunks, stored
+from pairpath.session import scratch_dir
 
 RATING_DELIMITER = "::"
 EDGE_DELIMITER = ","
@@ -99,6 +100,17 @@ def parse_lines(lines: DataFrame, delimiter: str, names: tuple[str, str, str], s
     return ParsedLines(rows, quarantine)
 
 
+def keep_quarantine(parsed: ParsedLines, strict: bool, folder: str | None = None) -> DataFrame:
+    """The valid rows; unless strict, malformed lines are first written as Parquet to ``folder``.
+
+    Without a folder they go to a fresh one named ``quarantine`` under the checkpoint root.
+    """
+    if not strict:
+        spark = parsed.quarantine.sparkSession
+        parsed.quarantine.write.parquet(folder or scratch_dir(spark, "quarantine"))
+    return parsed.rows
+
+
 def read_rating_lines(lines: DataFrame, strict: bool = True, check_first: bool = False) -> ParsedLines:
     """``user::movie::rating[::...]`` lines as ``(file, line_no, user_id, movie_id, rating)``."""
     return parse_lines(lines, RATING_DELIMITER, ("user_id", "movie_id", "rating"), strict, check_first)
