@@ -18,6 +18,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 BUCKET_CAPACITY = 1_000_000
 # The directory never has more than 2**MAX_DEPTH entries, which bounds its broadcast.
 MAX_DEPTH = 16
+# Up to this many hashes of several texts (some 100 MB) are sent to every task, so that no other text is shuffled.
+BROADCAST_HASHES = 2_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -63,6 +65,8 @@ def find_copies(documents: DataFrame, capacity: int = BUCKET_CAPACITY, hashed: C
     owners = directory(chains, capacity)
     cell = F.col("hash").bitwiseAND(F.lit((1 << MAX_DEPTH) - 1))
     shared = chains.where("n > 1").select("hash")
+    if shared.count() <= BROADCAST_HASHES:
+        shared = F.broadcast(shared)
     texts = body.withColumn("hash", hashed).join(shared, "hash", "left_semi").groupBy("hash", "body").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct((-F.col("points")).alias("shorter"), "doc_id")).alias("best"))
     index = (texts.withColumn("cell", cell).join(F.broadcast(owners), "cell")
