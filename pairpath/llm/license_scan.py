@@ -70,7 +70,8 @@ def scan_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOT
     for row in known.select("band", "key").distinct().collect():
         by_band.setdefault(row["band"], []).append(row["key"])
     # The outer form keeps Spark from shingling every text twice to look for empty ones.
-    starts = F.transform(F.sequence(F.lit(0), F.floor(F.size("shingles") / STEP).cast("int")), lambda i: i * STEP)
+    # A plain sequence lets it pass windows on without copying a text's shingles for each.
+    starts = F.sequence(F.lit(0), F.size("shingles"), F.lit(STEP))
     windows = _shingled(documents, "doc_id").select("doc_id", "shingles", F.explode_outer(starts).alias("at"))
     # A NULL beyond the last shingle is passed over by least().
     inside = [F.get("shingles", F.col("at") + k) for k in range(WINDOW)]
