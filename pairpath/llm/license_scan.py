@@ -65,22 +65,19 @@ def scan_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOT
     known = _shingled(spark.createDataFrame(list(notices), "license string, text string"), "license").where(
         F.size("shingles") > 0).withColumnRenamed("shingles", "notice")
     keys = F.array(*[_notice_key(mask) for mask in MASKS])
-    known = known.select("license", "notice", F.posexplode(keys).alias("band", "key"))
-    by_band: dict[int, list[int]] = {}
-    for row in known.select("band", "key").distinct().collect():
-        by_band.setdefault(row["band"], []).append(row["key"])
+    # A key names its band too: the masks differ, so keys of two bands agree only by chance, which the check tells.
+    known = known.select("license", "notice", F.explode(keys).alias("key")).distinct()
     # The outer form keeps Spark from shingling every text twice to look for empty ones.
     # A plain sequence lets it pass windows on without copying a text's shingles for each.
     starts = F.sequence(F.lit(0), F.size("shingles"), F.lit(STEP))
     windows = _shingled(documents, "doc_id").select("doc_id", "shingles", F.explode_outer(starts).alias("at"))
+    # One row per window and band keeps the compiled code small enough for the JVM to optimise.
     # A NULL beyond the last shingle is passed over by least().
-    inside = [F.get("shingles", F.col("at") + k) for k in range(WINDOW)]
-    found = [F.least(*[h.bitwiseXOR(F.lit(mask)) for h in inside]) for mask in MASKS]
-    hit = F.lit(False)
-    for band, values in sorted(by_band.items()):
-        hit = hit | found[band].isin(values)
-    near = windows.where(hit).select("doc_id", "shingles", "at", F.posexplode(F.array(*found)).alias("band", "key"))
-    near = near.join(F.broadcast(known), ["band", "key"])
+    inside = [f"shingle_{k}" for k in range(WINDOW)]
+    windows = windows.select("*", *[F.get("shingles", F.col("at") + k).alias(name) for k, name in enumerate(inside)])
+    bands = windows.select("*", F.explode(F.array(*map(F.lit, MASKS))).alias("mask"))
+    near = bands.select("doc_id", "shingles", "at", F.least(*[F.col(h).bitwiseXOR(F.col("mask")) for h in inside]).alias(
+        "key")).join(F.broadcast(known), "key")
     reach = F.size("notice")
     start = F.greatest(F.col("at") - reach, F.lit(0))
     region = F.slice("shingles", start + 1, F.col("at") - start + WINDOW + reach)
