@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairpath.functions.dedup import latest_per_key
@@ -19,6 +19,31 @@ def current_links(links: DataFrame) -> DataFrame:
         "src", "dst", "weight", "changed_at", "link_id")
 
 
+def link_history(links: DataFrame) -> DataFrame:
+    """Periods ``[valid_from, valid_to)`` in which a link exists with one weight; an open period has no end.
+
+    Only the versions of one link share a window, after the versions with the
+    same time were reduced to the deciding one.
+    """
+    versions = latest_per_key(links, ["src", "dst", "changed_at"], ["link_id"], ["weight"])
+    in_time = Window.partitionBy("src", "dst").orderBy("changed_at")
+    changes = versions.withColumn("earlier", F.lag("weight").over(in_time)).where(
+        ~F.col("weight").eqNullSafe(F.col("earlier")))
+    periods = changes.withColumn("valid_to", F.lead("changed_at").over(in_time))
+    return periods.where(F.col("weight").isNotNull()).select(
+        "src", "dst", F.col("changed_at").alias("valid_from"), "valid_to", "weight")
+
+
+def route_requests_report(requests: DataFrame, edge_df: DataFrame) -> DataFrame:
+    """Per route request, whether its source or target is no node of the graph; a NULL target asks for every node."""
+    asked = requests.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    known = graph_vertices(edge_df).join(asked, "node", "left_semi")
+    named = requests.join(known.toDF("s"), F.col("source") == F.col("s"), "left").join(
+        known.toDF("t"), F.col("target") == F.col("t"), "left")
+    return named.select("request_id", "source", "target", F.col("s").isNull().alias("unknown_source"),
+                        (F.col("target").isNotNull() & F.col("t").isNull()).alias("unknown_target"))
+
+
 def edges(current: DataFrame) -> DataFrame:
     """The ``(src, dst, weight)`` view of current links used by the graph algorithms."""
     return current.select("src", "dst", "weight")

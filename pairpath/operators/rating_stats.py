@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairpath.functions.columns import seconds_between, utc_day
@@ -116,3 +116,30 @@ def validate_rating_events(flagged: DataFrame) -> DataFrame:
              if c != "repeated_event"]
     pairs.append(F.struct(F.lit("repeated_event").alias("check"), (F.col("_rows") - F.col("_events")).alias("n_rows")))
     return row_counts.select(F.explode(F.array(*pairs)).alias("c")).select("c.check", "c.n_rows")
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Per week in which users began rating, how many of them are active 0, 1, 2... weeks later.
+
+    Weeks start on Monday, UTC. The feed is first reduced to one row per user
+    and week, so the window over a user never holds more rows than there are weeks.
+    """
+    weeks = events.select("user_id", F.trunc(utc_day(F.col("rated_at")), "week").alias("week")).distinct()
+    began = F.min("week").over(Window.partitionBy("user_id")).alias("cohort_week")
+    active = weeks.select("week", began).groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")).agg(
+        F.count(F.lit(1)).alias("n_users"))
+    # All users of a cohort are active in its first week.
+    everyone = F.max("n_users").over(Window.partitionBy("cohort_week"))
+    return active.withColumn("share", F.col("n_users") / everyone)
+
+
+def reconcile_ratings(feed: DataFrame, exported: DataFrame) -> DataFrame:
+    """Ratings ``(user_id, movie_id, rating)`` that only one side has or that differ between the two."""
+    keys = ["user_id", "movie_id"]
+    sides = feed.select(*keys, F.col("rating").alias("feed_rating")).join(
+        exported.select(*keys, F.col("rating").alias("file_rating")), keys, "full")
+    status = F.when(F.col("file_rating").isNull(), "feed_only").when(
+        F.col("feed_rating").isNull(), "file_only").otherwise("different")
+    return sides.where(~F.col("feed_rating").eqNullSafe(F.col("file_rating"))).select(
+        *keys, status.alias("status"), "feed_rating", "file_rating")

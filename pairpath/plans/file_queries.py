@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import links as L
+from pairpath.operators import rating_stats
 from pairpath.plans import graph_queries as graph_sql
+from pairpath.plans import rating_queries as rating_sql
 from pairpath.plans import file_jobs
 from pairpath.session import scratch_dir
 from pairpath.sources import text_lines
@@ -94,3 +96,19 @@ def shortest_paths_restart(spark: SparkSession, tables_dir: str, source: str = "
 
 
 SHORTEST_PATHS_RESTART_SQL = graph_sql.SHORTEST_PATHS_SQL
+
+RECONCILE_RATINGS_SQL = f"""
+SELECT user_id, movie_id,
+       CASE WHEN f.rating IS NULL THEN 'file_only' WHEN t.rating IS NULL THEN 'feed_only' ELSE 'different' END AS status,
+       f.rating AS feed_rating, t.rating AS file_rating
+FROM ({rating_sql.CURRENT_RATINGS_SQL}) f FULL JOIN ({_LAST_LINE_RATINGS_SQL}) t USING (user_id, movie_id)
+WHERE f.rating IS DISTINCT FROM t.rating
+"""
+
+
+def reconcile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating feed held against the exported text files; malformed lines are skipped."""
+    lines = text_lines.read_rating_lines(read_table(spark, tables_dir, "rating_lines"), strict=False).rows
+    return rating_stats.reconcile_ratings(
+        rating_sql.current_ratings(spark, tables_dir),
+        text_lines.last_line_wins(lines, ("user_id", "movie_id"), "rating"))

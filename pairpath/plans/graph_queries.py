@@ -244,3 +244,50 @@ def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_neighborhood_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.approx_neighborhood_size(_edges(spark, tables_dir))
+
+
+_COMPONENTS_SQL = """
+WITH RECURSIVE e AS ({edges}),
+r(node, other) AS (
+  SELECT src, src FROM e UNION SELECT dst, dst FROM e
+  UNION
+  SELECT r.node, e.dst FROM r JOIN e ON e.src = r.other)
+SELECT there.node, min(there.other) AS component
+FROM r there JOIN r back ON back.node = there.other AND back.other = there.node GROUP BY there.node
+"""
+
+STRONGLY_CONNECTED_COMPONENTS_SQL = _COMPONENTS_SQL.format(edges=CURRENT_LINKS_SQL)
+
+STRONGLY_CONNECTED_COMPONENTS_FROM_FILES_SQL = _COMPONENTS_SQL.format(edges=READ_EDGES_SQL)
+
+LINK_HISTORY_SQL = """
+WITH v AS (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY src, dst, changed_at ORDER BY link_id DESC) = 1),
+c AS (SELECT * FROM v QUALIFY weight IS DISTINCT FROM lag(weight) OVER (PARTITION BY src, dst ORDER BY changed_at)),
+p AS (SELECT *, lead(changed_at) OVER (PARTITION BY src, dst ORDER BY changed_at) AS valid_to FROM c)
+SELECT src, dst, changed_at AS valid_from, valid_to, weight FROM p WHERE weight IS NOT NULL
+"""
+
+ROUTE_REQUESTS_REPORT_SQL = f"""
+WITH v AS ({GRAPH_VERTICES_SQL})
+SELECT request_id, source, target, NOT EXISTS (SELECT 1 FROM v WHERE node = source) AS unknown_source,
+       target IS NOT NULL AND NOT EXISTS (SELECT 1 FROM v WHERE node = target) AS unknown_target
+FROM route_requests
+"""
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.strongly_connected_components(_edges(spark, tables_dir))
+
+
+def strongly_connected_components_from_files(spark: SparkSession, tables_dir: str, strict: bool = False,
+                                             quarantine_dir: str | None = None) -> DataFrame:
+    """Components of the graph in the edge text files; malformed lines are set aside, or fail the job if ``strict``."""
+    return G.strongly_connected_components(read_edges(spark, tables_dir, strict, quarantine_dir))
+
+
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.link_history(_links(spark, tables_dir))
+
+
+def route_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.route_requests_report(read_table(spark, tables_dir, "route_requests"), _edges(spark, tables_dir))

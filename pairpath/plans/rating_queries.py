@@ -336,3 +336,17 @@ def co_ratings_incremental(spark: SparkSession, tables_dir: str, store_dir: str
     """Co-ratings maintained by daily arrival batches; ``store_dir`` keeps the stored tables between runs."""
     store_dir = store_dir or scratch_dir(spark, "co_ratings_incremental")
     return incremental.co_ratings_incremental(_events(spark, tables_dir), store_dir)
+
+
+USER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', rated_at)) AS DATE) AS week
+           FROM rating_events),
+c AS (SELECT week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w),
+n AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_no, count(*) AS n_users FROM c GROUP BY 1, 2)
+SELECT cohort_week, week_no, n_users, n_users / first_value(n_users) OVER (PARTITION BY cohort_week ORDER BY week_no)
+FROM n
+"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.user_retention(_events(spark, tables_dir))

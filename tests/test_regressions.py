@@ -1,4 +1,4 @@
-"""Late rows in streams, many route sources, negative cycles, extreme ratings and days that grow; all rows invented."""
+"""Late rows in streams, many route sources, components, negative cycles, extreme ratings and days that grow; all rows invented."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pairpath.operators import paths, similarity
+from pairpath.operators import graph_algorithms, paths, similarity
 from pairpath.operators.incremental import current_ratings_merge
 from pairpath.plans import file_queries
 from pairpath.sources.tables import RATING_EVENTS_SCHEMA
@@ -74,3 +74,13 @@ def test_malformed_lines_are_set_aside(spark, sf0001, tmp_dir):
     bad = spark.read.parquet(f"{tmp_dir}/bad")
     assert bad.columns == ["file", "line_no", "text"]
     assert rows.count() + bad.count() == spark.read.parquet(f"{sf0001}/rating_lines.parquet").count()
+
+
+def test_strong_components_of_nested_cycles_chains_and_lone_nodes(spark):
+    cycles = [("c", "d"), ("d", "e"), ("e", "c"), ("d", "c"), ("e", "x"), ("x", "y"), ("y", "x")]
+    chain = [(f"n{i + 1:02}", f"n{i:02}") for i in range(40)]
+    edge_df = spark.createDataFrame([*cycles, *chain, ("a", "c"), ("lone", "lone")], "src string, dst string")
+    found = {r["node"]: r["component"] for r in graph_algorithms.strongly_connected_components(edge_df).collect()}
+    assert found == {n: n for e in chain for n in e} | {
+        "a": "a", "lone": "lone", "c": "c", "d": "c", "e": "c", "x": "x", "y": "x"}
+    assert graph_algorithms.strongly_connected_components(edge_df.limit(0)).count() == 0
