@@ -47,16 +47,20 @@ def fit_weights(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
     judged = labels.where(bad | (F.col("quality") == 1)).select("doc_id", (~bad).cast("int").alias("good"))
     judged = judged.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(fit_documents)
 
+    schema = T.StructType([T.StructField("good", T.IntegerType()), T.StructField("first", T.BinaryType()),
+                           documents.schema["doc_id"], T.StructField("grams", T.ArrayType(T.IntegerType()))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [gram_buckets(t, BUCKET_BITS) for t in _texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("good"), pa.array([g[:4].tobytes() for g in grams], pa.binary()), pa.array(grams, pa.list_(pa.int32()))],
-                names=["good", "first", "grams"])
+                [batch.column("good"), pa.array([g[:4].tobytes() for g in grams], pa.binary()), batch.column("doc_id"),
+                 pa.array(grams, pa.list_(pa.int32()))], names=schema.names)
 
-    # The sample has a fixed bound, so it can be broadcast.
-    sample = documents.select("doc_id", "text").join(F.broadcast(judged), "doc_id").select("good", "text").mapInArrow(
-        run, "good int, first binary, grams array<int>").dropDuplicates(["good", "first"])
+    # The sample has a fixed bound, so it can be broadcast. Of near-copies the least doc_id counts, so reruns agree.
+    sample = documents.select("doc_id", "text").join(F.broadcast(judged), "doc_id").select(
+        "good", "doc_id", "text").mapInArrow(run, schema).groupBy("good", "first").agg(
+        F.min(F.struct("doc_id", "grams"))["grams"].alias("grams"))
     sample = stored(sample, "quality")
     total, good = sample.agg(F.count(F.lit(1)), F.sum("good")).first()
     weights = np.zeros(1 << BUCKET_BITS)

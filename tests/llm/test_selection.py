@@ -110,6 +110,17 @@ def test_held_out_documents_are_judged_right(spark):
     assert quality.resample(df.limit(0), labels).count() == 0
 
 
+def test_weights_do_not_depend_on_the_order_of_rows(spark):
+    # Invented texts: near-copies that begin alike, so only one of each group counts.
+    rng = random.Random(4)
+    starts = [_prose(rng, i % 2 == 0) for i in range(60)]
+    rows = [(i, f"{starts[i % 60]} {_prose(rng, i % 2 == 0)}") for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    one, other = (quality.fit_weights(spark.createDataFrame(r, "doc_id long, text string").repartition(n), labels)
+                  for r, n in ((rows, 3), (rows[::-1], 7)))
+    assert one.any() and (one == other).all()
+
+
 def test_kth_largest_with_ties(spark):
     values = [1.0] * 50 + [2.5] * 30 + [float(i) for i in range(3, 400)] + [1e9]
     df = spark.createDataFrame([(v,) for v in values], "v double")
