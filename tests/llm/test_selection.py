@@ -66,6 +66,25 @@ def test_apportionment_matches_highest_quotients():
     assert sum(d[0] for d in dealt) == 4
 
 
+def test_small_sources_keep_their_share_of_a_large_mix():
+    totals = [(f"large{i}", 500_000_000) for i in range(10)] + [("small", 20_000), ("tiny", 1)]
+    plan = {name: (target, sum(quota)) for name, _, target, quota in mixing.plan_mix(totals)}
+    assert plan["small"] == (40_000, 40_000) and plan["tiny"] == (2, 2)
+    assert all(abs(target - words) <= 1 for target, words in plan.values())
+
+
+def test_seats_dealt_by_divisor_equal_seats_dealt_singly():
+    rng = random.Random(8)
+    for _ in range(200):
+        votes = [float(rng.choice([0, 1, 7, 7, rng.randint(1, 9999)])) for _ in range(rng.randint(1, 9))]
+        seats = rng.randint(0, 300) if any(votes) else 0
+        best = sorted((-v / (2 * k + 1), i) for i, v in enumerate(votes) if v for k in range(seats))[:seats]
+        want = [[0] * 5 for _ in votes]
+        for seat, (_, i) in enumerate(best):
+            want[i][seat * 5 // seats] += 1
+        assert mixing.apportion(votes, seats, 5) == want
+
+
 def test_mix_meets_its_targets(spark):
     rows, df = _documents(spark)
     got = {r.doc_id: r for r in mixing.mix_sources(df).collect()}
