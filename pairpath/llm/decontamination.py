@@ -1,9 +1,10 @@
 """Finding benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts are turned into templates: a number, a name and a unit each become a
-placeholder. Five-word windows of the templates are joined by hash. A changed
-question keeps its structure, so where windows line up, each slot value of the
-question must stand for one value in the document.
+placeholder. Five-word windows of the templates that say enough are joined by
+hash, which shows where a question may stand in a document. There the whole
+question is compared: its words in runs of five or more must agree, and each
+slot value of the question must stand for one value in the document.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairpath.functions.ranking import stored
-from pairpath.llm.shingles import SHINGLE_WORDS, shingle_hashes, words
+from pairpath.llm.shingles import SHINGLE_WORDS, words
 
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 # Units that are read as such after a number.
 UNITS = "%|mm|cm|m|km|mg|g|kg|t|ml|l|s|ms|min|h|days?|weeks?|years?|hours?|minutes?|seconds?|miles?|€|\\$|dollars?|euros?"
 COVERED = 0.8
-# A window with more placeholders than this says too little to be looked up.
+# Windows with more placeholders than this are looked up only for questions that have no better ones.
 MOST_SLOTS = 2
+# In a line of marks, those in runs of fewer than five.
+SHORT_RUNS = rf"(?:(?<!x)(?!x{{{SHINGLE_WORDS}}})|\G(?<=x))x"
 # Up to this many benchmark windows (some 100 MB) are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -33,52 +36,88 @@ def template(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"(?<=[^\s.!?:;]\s)\p{Lu}\S*", NAME))
 
 
-def _templates(texts: DataFrame, key: str) -> DataFrame:
-    read = words(template(F.col("text")))
-    return texts.select(key, words(F.col("text")).alias("words"), read.alias("template"),
-                        shingle_hashes(read).alias("hashes"))
+def _read(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(key, words(F.lower("text")).alias("words"), words(template(F.col("text"))).alias("template"))
 
 
 def _is_slot(word: Column) -> Column:
     return F.substring(word, 1, 1).isin(NUMBER, UNIT, NAME)
 
 
+def _window_hash(word_list: str) -> Column:
+    return F.xxhash64(*[F.get(word_list, F.col("at") + k) for k in range(SHINGLE_WORDS)])
+
+
+def _lookups(questions: DataFrame) -> DataFrame:
+    """The windows ``(question, item_at, hash)`` by which questions are found.
+
+    These have few placeholders, or the fewest that the question offers. A
+    question of nothing but placeholders can't be told from a list and has none.
+    """
+    slots = F.transform(F.sequence(F.lit(0), F.size("template") - SHINGLE_WORDS), lambda at: F.size(
+        F.filter(F.slice("template", at + 1, SHINGLE_WORDS), _is_slot)))
+    windows = questions.withColumn("slots", slots).select(
+        "question", "template", F.array_min("slots").alias("fewest"), F.posexplode("slots").alias("at", "held"))
+    return windows.where((F.col("fewest") < SHINGLE_WORDS) & (F.col("held") <= F.greatest("fewest", F.lit(MOST_SLOTS)))).select(
+        "question", F.col("at").alias("item_at"), _window_hash("template").alias("hash"))
+
+
+def _in_runs(same: Column) -> Column:
+    """Places of the true values that stand in runs of five or more."""
+    marks = F.array_join(F.transform(same, lambda s: F.when(s, "x").otherwise("-")), "")
+    marks = F.split(F.regexp_replace(marks, SHORT_RUNS, "-"), "")
+    return F.filter(F.transform(marks, lambda mark, i: F.when(mark == "x", i)), lambda i: i.isNotNull())
+
+
+def _compared(met: DataFrame) -> DataFrame:
+    """``met`` with the ``places`` of the question's words that agree at ``shift``, and how many slot values ``changed``."""
+    there = lambda column, i: F.get(column, i + F.col("shift"))
+    aligned = F.transform("item_template", lambda word, i: F.struct(
+        _is_slot(word).alias("slot"), F.get("item_words", i).alias("asked"), there("words", i).alias("found"),
+        F.coalesce(word == there("template", i), F.lit(False)).alias("same")))
+    met = met.select("doc_id", "item_id", "question", F.size("item_words").alias("length"), aligned.alias("aligned"))
+    met = met.withColumn("places", _in_runs(F.col("aligned.same")))
+    pairs = F.filter(F.transform("places", lambda i: F.get("aligned", i)), lambda w: w["slot"])
+    met = met.withColumn("pairs", F.array_distinct(F.transform(pairs, lambda w: F.struct(w["asked"], w["found"]))))
+    changed = F.size(F.filter("pairs", lambda p: p["asked"] != p["found"]))
+    consistent = F.size(F.array_distinct("pairs.asked")) == F.size("pairs")
+    return met.where(consistent).select("doc_id", "item_id", "question", "length", "places", changed.alias("changed"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """One row ``(doc_id, item_id, coverage, n_changed)`` per document and benchmark question it holds.
 
-    ``coverage`` is the share of the question's words inside matching windows,
-    at least ``COVERED``, and ``n_changed`` how many slot values differ in those
-    windows; windows of mostly placeholders are not looked up.
-    Questions under five words can't be told from chance and are skipped, as
-    are NULL texts. Rows that repeat a ``doc_id`` count together, and extra
-    columns are ignored.
+    ``coverage`` is the share of the question's words that agree in runs of
+    five or more, at least ``COVERED``, and ``n_changed`` how many slot values
+    differ where most of the question agrees. Questions under five words or of
+    nothing but numbers can't be told from chance and are skipped, as are NULL
+    texts. Rows that repeat a ``doc_id`` count together, and extra columns are
+    ignored.
     """
-    slots = F.filter(F.slice("template", F.col("at") + 1, SHINGLE_WORDS), _is_slot)
-    items = _templates(benchmark, "item_id").select(
-        "item_id", "words", "template", F.size("words").alias("length"), F.posexplode_outer("hashes").alias("at", "hash"))
-    items = items.where(F.size(slots) <= MOST_SLOTS).select(
-        "item_id", "length", "hash", F.col("at").alias("item_at"), F.slice("words", F.col("at") + 1, SHINGLE_WORDS).alias(
-            "item_words"), F.slice("template", F.col("at") + 1, SHINGLE_WORDS).alias("item_template"))
-    items = stored(items, "decontamination")
-    windows = _templates(documents, "doc_id").select("doc_id", "words", F.posexplode_outer("hashes").alias("at", "hash"))
-    here = F.slice("words", F.col("at") + 1, SHINGLE_WORDS).alias("here")
-    if items.count() <= broadcast_windows:
-        met = windows.join(F.broadcast(items), "hash").withColumn("here", here)
+    questions = _read(benchmark, "item_id").where(F.size("template") >= SHINGLE_WORDS).select(
+        "item_id", "template", "words", F.monotonically_increasing_id().alias("question"))
+    questions = stored(questions, "decontamination")
+    lookups = stored(_lookups(questions), "decontamination")
+    questions = questions.withColumnsRenamed({"template": "item_template", "words": "item_words"})
+    texts = _read(documents, "doc_id")
+    # The outer form keeps Spark from reading every text twice to look for empty ones.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("template") - SHINGLE_WORDS, F.lit(0)))
+    windows = texts.select("*", F.explode_outer(starts).alias("at")).withColumn("hash", _window_hash("template"))
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    if lookups.count() <= broadcast_windows:
+        met = windows.join(F.broadcast(lookups), "hash").select("doc_id", "words", "template", "question", shift).join(
+            F.broadcast(questions), "question")
     else:
-        met = windows.select("doc_id", "at", "hash", here).join(items, "hash")
-    pairs = F.filter(F.arrays_zip("item_template", "item_words", "here"), lambda w: _is_slot(w["item_template"]))
-    pairs = F.transform(pairs, lambda w: F.struct(w["item_words"].alias("asked"), w["here"].alias("found")))
-    lined_up = met.select("doc_id", "item_id", "length", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-                          pairs.alias("pairs")).groupBy("doc_id", "item_id", "length", "shift").agg(
-        F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    asked = F.array_distinct(F.transform("pairs", lambda p: p["asked"]))
-    changed = F.size(F.filter("pairs", lambda p: p["asked"] != p["found"]))
-    consistent = lined_up.where(F.size(asked) == F.size("pairs")).groupBy("doc_id", "item_id", "length").agg(
-        F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts"), F.min(changed).alias("n_changed"))
-    covered = F.size(F.array_distinct(F.flatten(F.transform(
-        "starts", lambda p: F.sequence(p, p + SHINGLE_WORDS - 1)))))
-    return consistent.select("doc_id", "item_id", (covered / F.col("length")).alias("coverage"),
-                             F.col("n_changed").cast("long").alias("n_changed")).where(F.col("coverage") >= COVERED)
+        met = windows.select("doc_id", "at", "hash").join(lookups, "hash").select(
+            F.col("doc_id").alias("held_by"), "question", shift).distinct()
+        met = met.join(texts, F.col("held_by").eqNullSafe(F.col("doc_id"))).join(questions, "question")
+    best = F.min(F.struct(-F.size("places"), "changed"))["changed"]
+    leaks = _compared(met).groupBy("doc_id", "item_id", "question", "length").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"), best.cast("long").alias("n_changed"))
+    leaks = leaks.withColumn("coverage", F.col("covered") / F.col("length")).where(F.col("coverage") >= COVERED)
+    # An item_id that names several questions gives one row.
+    return leaks.groupBy("doc_id", "item_id").agg(
+        F.max("coverage").alias("coverage"), F.min("n_changed").alias("n_changed"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
