@@ -5,6 +5,10 @@ placeholder. Five-word windows of the templates that say enough are joined by
 hash, which shows where a question may stand in a document. There the whole
 question is compared: its words in runs of five or more must agree, and each
 slot value of the question must stand for one value in the document.
+
+Names are told by their capital letter, so a copy in other case has another
+template. Windows of the plain lower-case words are therefore joined too, and
+words agree when either form does.
 """
 
 from __future__ import annotations
@@ -51,15 +55,18 @@ def _window_hash(word_list: str) -> Column:
 def _lookups(questions: DataFrame) -> DataFrame:
     """The windows ``(question, item_at, hash)`` by which questions are found.
 
-    These have few placeholders, or the fewest that the question offers. A
-    question of nothing but placeholders can't be told from a list and has none.
+    These are all windows of its plain words, and those of its template with few
+    placeholders, or the fewest that the question offers. A question of nothing
+    but placeholders can't be told from a list and has none.
     """
     slots = F.transform(F.sequence(F.lit(0), F.size("template") - SHINGLE_WORDS), lambda at: F.size(
         F.filter(F.slice("template", at + 1, SHINGLE_WORDS), _is_slot)))
     windows = questions.withColumn("slots", slots).select(
-        "question", "template", F.array_min("slots").alias("fewest"), F.posexplode("slots").alias("at", "held"))
-    return windows.where((F.col("fewest") < SHINGLE_WORDS) & (F.col("held") <= F.greatest("fewest", F.lit(MOST_SLOTS)))).select(
-        "question", F.col("at").alias("item_at"), _window_hash("template").alias("hash"))
+        "question", "template", "words", F.array_min("slots").alias("fewest"), F.posexplode("slots").alias("at", "held"))
+    telling = F.when(F.col("held") <= F.greatest("fewest", F.lit(MOST_SLOTS)), _window_hash("template"))
+    return windows.where(F.col("fewest") < SHINGLE_WORDS).select(
+        "question", F.col("at").alias("item_at"), F.explode(F.array_distinct(F.array(telling, _window_hash("words")))).alias(
+            "hash")).where("hash IS NOT NULL")
 
 
 def _in_runs(same: Column) -> Column:
@@ -70,18 +77,24 @@ def _in_runs(same: Column) -> Column:
 
 
 def _compared(met: DataFrame) -> DataFrame:
-    """``met`` with the ``places`` of the question's words that agree at ``shift``, and how many slot values ``changed``."""
+    """Places of the question's words that agree at ``shift``.
+
+    ``places`` allows other slot values, ``changed`` of them, and is NULL where
+    these contradict each other; ``equal`` holds only equal words.
+    """
     there = lambda column, i: F.get(column, i + F.col("shift"))
     aligned = F.transform("item_template", lambda word, i: F.struct(
         _is_slot(word).alias("slot"), F.get("item_words", i).alias("asked"), there("words", i).alias("found"),
-        F.coalesce(word == there("template", i), F.lit(False)).alias("same")))
+        F.coalesce(F.get("item_words", i) == there("words", i), F.lit(False)).alias("equal"),
+        F.coalesce(word == there("template", i), F.lit(False)).alias("alike")))
     met = met.select("doc_id", "item_id", "question", F.size("item_words").alias("length"), aligned.alias("aligned"))
-    met = met.withColumn("places", _in_runs(F.col("aligned.same")))
+    met = met.withColumn("places", _in_runs(F.transform("aligned", lambda w: w["equal"] | w["alike"])))
     pairs = F.filter(F.transform("places", lambda i: F.get("aligned", i)), lambda w: w["slot"])
     met = met.withColumn("pairs", F.array_distinct(F.transform(pairs, lambda w: F.struct(w["asked"], w["found"]))))
     changed = F.size(F.filter("pairs", lambda p: p["asked"] != p["found"]))
     consistent = F.size(F.array_distinct("pairs.asked")) == F.size("pairs")
-    return met.where(consistent).select("doc_id", "item_id", "question", "length", "places", changed.alias("changed"))
+    return met.select("doc_id", "item_id", "question", "length", F.when(consistent, F.col("places")).alias("places"),
+                      _in_runs(F.col("aligned.equal")).alias("equal"), F.when(consistent, changed).otherwise(0).alias("changed"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
@@ -102,7 +115,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: in
     texts = _read(documents, "doc_id")
     # The outer form keeps Spark from reading every text twice to look for empty ones.
     starts = F.sequence(F.lit(0), F.greatest(F.size("template") - SHINGLE_WORDS, F.lit(0)))
-    windows = texts.select("*", F.explode_outer(starts).alias("at")).withColumn("hash", _window_hash("template"))
+    windows = texts.select("*", F.explode_outer(starts).alias("at")).select(
+        "*", _window_hash("template").alias("hash"), _window_hash("words").alias("plain"))
+    # Most windows have no placeholder and one hash.
+    windows = windows.withColumn("hash", F.explode(F.array("hash", F.nullif("plain", "hash")))).drop("plain")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     if lookups.count() <= broadcast_windows:
         met = windows.join(F.broadcast(lookups), "hash").select("doc_id", "words", "template", "question", shift).join(
@@ -111,9 +127,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: in
         met = windows.select("doc_id", "at", "hash").join(lookups, "hash").select(
             F.col("doc_id").alias("held_by"), "question", shift).distinct()
         met = met.join(texts, F.col("held_by").eqNullSafe(F.col("doc_id"))).join(questions, "question")
-    best = F.min(F.struct(-F.size("places"), "changed"))["changed"]
+    best = F.min(F.struct(-F.size(F.coalesce("places", "equal")), "changed"))["changed"]
+    covered = lambda places: F.size(F.array_distinct(F.flatten(F.collect_set(places))))
     leaks = _compared(met).groupBy("doc_id", "item_id", "question", "length").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"), best.cast("long").alias("n_changed"))
+        F.greatest(covered("places"), covered("equal")).alias("covered"), best.cast("long").alias("n_changed"))
     leaks = leaks.withColumn("coverage", F.col("covered") / F.col("length")).where(F.col("coverage") >= COVERED)
     # An item_id that names several questions gives one row.
     return leaks.groupBy("doc_id", "item_id").agg(
