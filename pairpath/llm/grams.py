@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 
 PIECE = 1 << 20
+# Runs of one word that count as a gram of their own.
+RUNS = (3, 6, 12)
 SPACES = b" \t\n\x0b\x0c\r"
 
 _SPACE = np.isin(np.arange(256), list(SPACES))
@@ -46,14 +48,16 @@ def word_hashes(text: bytes) -> np.ndarray:
 def gram_buckets(text: bytes, bits: int) -> np.ndarray:
     """Distinct buckets of the text's words and pairs of neighbouring words.
 
-    Any word said three times in a row adds one more gram, the same for all
-    words, since such repetition marks junk whatever it repeats.
+    A run of one word adds a gram for each length in ``RUNS`` it reaches, the
+    same for all words, since long repetition marks junk whatever it repeats,
+    while good texts too may say a word three times.
     """
     found = []
     for piece in pieces(text):
         words = word_hashes(piece)
-        same = words[:-1] == words[1:]
-        stuck = np.full(int(np.any(same[:-1] & same[1:])), 3, np.uint64)
+        changes = np.nonzero(words[:-1] != words[1:])[0] + 1
+        longest = np.diff(changes, prepend=0, append=len(words)).max()
+        stuck = np.array([run for run in RUNS if run <= longest], np.uint64)
         grams = np.concatenate((words, ((words[:-1] * _MIX) ^ words[1:]) + np.uint64(1), stuck)) * _MIX
         grams ^= grams >> np.uint64(32)
         found.append((grams * _MIX >> np.uint64(64 - bits)).astype(np.int32))

@@ -152,4 +152,9 @@ def test_word_hashes_depend_on_the_word_alone():
     assert len(one) == 2 and one[0] == two[1] and one[1] == two[0]
     assert len(word_hashes(b"")) == len(word_hashes(b" \t")) == 0
     long = b"word " * 500_000
-    assert np.array_equal(gram_buckets(long, 20), gram_buckets(b"word word word word", 20))
+    assert np.array_equal(gram_buckets(long, 20), gram_buckets(b"word " * 12, 20))
+
+
+def test_longer_runs_of_a_word_add_grams():
+    assert [len(gram_buckets(b"word " * n, 20)) for n in (0, 1, 2, 3, 5, 6, 11, 12, 90)] == [0, 1, 2, 3, 3, 4, 4, 5, 5]
+    assert len(gram_buckets(b"a b b b b b b c", 20)) == len(gram_buckets(b"a b b b c", 20)) + 1
