@@ -45,7 +45,8 @@ def _shingled(texts: DataFrame, *columns: str) -> DataFrame:
     return texts.select(*columns, shingle_hashes(words(plain)).alias("shingles"))
 
 
-MASKS = [(band + 1) * 0x9E3779B97F4A7C15 % (1 << 63) for band in range(BANDS)]
+# Signed 64-bit numbers: half of them flip the sign, so hashes of both signs can be the least.
+MASKS = [((band + 1) * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for band in range(BANDS)]
 
 
 def _notice_key(mask: int) -> Column:
