@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.llm import (decontamination, exact_dedup, license_scan, mixing, quality, repeated_text, sharding,
-                          simhash_dedup, tables, token_counts)
+                          simhash_dedup, tables, target_sampling, token_counts, whitening)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +51,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark questions that documents hold."""
     return decontamination.find_leaks(tables.documents(spark, tables_dir), tables.benchmark(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every usable vector, its whitened coordinates."""
+    return whitening.whiten(tables.embeddings(spark, tables_dir))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how much it resembles the benchmark and its rank in the sample drawn by that."""
+    return target_sampling.draw_like_target(tables.documents(spark, tables_dir), tables.benchmark(spark, tables_dir))

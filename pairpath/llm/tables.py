@@ -18,3 +18,13 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark questions ``(item_id, text)``."""
     return spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors ``(vec_id, embedding, label)``."""
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
+def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages ``(page_id, url, html)``."""
+    return spark.read.parquet(f"{tables_dir}/pages.parquet")
