@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pairpath.operators import links as L
 from pairpath.operators import paths as P
 from pairpath.operators import ratings as R
-from pairpath.session import scratch_dir
 from pairpath.sources import files, text_lines
 from pairpath.sources.sinks import write_sorted_text
 
@@ -111,12 +110,8 @@ def shortest_paths_resumable(edge_df: DataFrame, source: str, state_dir: str,
 
     result = P.bellman_ford(edges_cached, P.sources_frame(spark, [source]), max(v - 1, 0),
                             store=P.RoundStore(spark, state_dir), on_round=stop)
-    reached = result.state.select("node", "dist", "path")
+    reached = result.walks.select("node", "dist", "path")
     nodes = L.graph_vertices(edges_cached).where(F.col("node") != F.lit(source))
     return nodes.join(reached, "node", "left").select(
         "node", F.coalesce("dist", F.lit(-1).cast("long")).alias("distance"),
         F.coalesce("path", F.array().cast(P.PATH_TYPE)).alias("path"))
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    return scratch_dir(spark, job)

@@ -180,6 +180,14 @@ def point_to_point_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.point_to_point_routes(_edges(spark, tables_dir), requests)
 
 
+def backup_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.backup_routes(_edges(spark, tables_dir), read_table(spark, tables_dir, "route_requests"))
+
+
+def routes_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.routes_at_request_time(L.link_history(_links(spark, tables_dir)), read_table(spark, tables_dir, "route_requests"))
+
+
 def route_link_usage(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     routes = P.shortest_paths(_edges(spark, tables_dir), source)
     return P.route_link_usage(routes.where("distance <> -1 OR size(path) > 0"))
