@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import graph_algorithms as G
+from pairpath.operators import graph_structure, route_upkeep
 from pairpath.operators import links as L
 from pairpath.operators import paths as P
+from pairpath.session import scratch_dir
 from pairpath.sources import text_lines
 from pairpath.sources.tables import read_table
 
@@ -299,3 +301,33 @@ def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.route_requests_report(read_table(spark, tables_dir, "route_requests"), _edges(spark, tables_dir))
+
+
+def shortest_paths_incremental(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE,
+                               store_dir: str | None = None) -> DataFrame:
+    store_dir = store_dir or scratch_dir(spark, "shortest_paths_incremental")
+    return route_upkeep.shortest_paths_incremental(_links(spark, tables_dir), source, store_dir)
+
+
+TRIANGLE_COUNTS_SQL = f"""
+WITH e AS ({CURRENT_LINKS_SQL}),
+u AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+t AS (SELECT x.a AS node, count(*) // 2 AS n FROM u x JOIN u y ON y.a = x.b JOIN u z ON z.a = y.b AND z.b = x.a GROUP BY 1)
+SELECT v.node, coalesce(t.n, 0)::BIGINT AS n_triangles FROM ({GRAPH_VERTICES_SQL}) v LEFT JOIN t USING (node)
+"""
+
+
+def critical_nodes(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    return graph_structure.critical_nodes(_edges(spark, tables_dir), source)
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_structure.core_numbers(_edges(spark, tables_dir))
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_structure.triangle_counts(_edges(spark, tables_dir))
+
+
+def minimum_spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_structure.minimum_spanning_forest(_edges(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import rating_stats as stats
 from pairpath.operators import rating_models as models
-from pairpath.operators import incremental, ratings, similarity
+from pairpath.operators import incremental, liking_patterns, ratings, similarity
 from pairpath.session import scratch_dir
 from pairpath.sources.tables import read_table
 
@@ -350,3 +350,11 @@ FROM n
 
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.user_retention(_events(spark, tables_dir))
+
+
+def movie_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return liking_patterns.movie_association_rules(_current(spark, tables_dir))
+
+
+def frequent_rating_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return liking_patterns.frequent_rating_sequences(_events(spark, tables_dir))
