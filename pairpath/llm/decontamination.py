@@ -76,36 +76,70 @@ def _in_runs(same: Column) -> Column:
     return F.filter(F.transform(marks, lambda mark, i: F.when(mark == "x", i)), lambda i: i.isNotNull())
 
 
+def _agree(pairs: Column) -> Column:
+    """No slot value of the question stands for two values in the document."""
+    return F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"]))) == F.size(pairs)
+
+
 def _compared(met: DataFrame) -> DataFrame:
-    """Places of the question's words that agree at ``shift``.
+    """``(order, places, pairs)``: the places of the question's words that agree at ``shift``, most first.
 
-    ``places`` allows other slot values, ``changed`` of them, and is NULL where
-    these contradict each other; ``equal`` holds only equal words.
+    A place is the word's index ``asked`` in the question and ``found`` in the
+    document, ``pairs`` are the slot values there. Where other slot values
+    contradict each other, only equal words agree.
     """
     there = lambda column, i: F.get(column, i + F.col("shift"))
     aligned = F.transform("item_template", lambda word, i: F.struct(
         _is_slot(word).alias("slot"), F.get("item_words", i).alias("asked"), there("words", i).alias("found"),
         F.coalesce(F.get("item_words", i) == there("words", i), F.lit(False)).alias("equal"),
         F.coalesce(word == there("template", i), F.lit(False)).alias("alike")))
-    met = met.select("doc_id", "item_id", "question", F.size("item_words").alias("length"), aligned.alias("aligned"))
+    met = met.select("doc_id", "item_id", "question", F.size("item_words").alias("length"), "shift", aligned.alias("aligned"))
+
+    def slot_pairs(places: Column) -> Column:
+        slots = F.filter(F.transform(places, lambda i: F.get("aligned", i)), lambda w: w["slot"])
+        return F.array_distinct(F.transform(slots, lambda w: F.struct(w["asked"].alias("asked"), w["found"].alias("found"))))
+
     met = met.withColumn("places", _in_runs(F.transform("aligned", lambda w: w["equal"] | w["alike"])))
-    pairs = F.filter(F.transform("places", lambda i: F.get("aligned", i)), lambda w: w["slot"])
-    met = met.withColumn("pairs", F.array_distinct(F.transform(pairs, lambda w: F.struct(w["asked"], w["found"]))))
-    changed = F.size(F.filter("pairs", lambda p: p["asked"] != p["found"]))
-    consistent = F.size(F.array_distinct("pairs.asked")) == F.size("pairs")
-    return met.select("doc_id", "item_id", "question", "length", F.when(consistent, F.col("places")).alias("places"),
-                      _in_runs(F.col("aligned.equal")).alias("equal"), F.when(consistent, changed).otherwise(0).alias("changed"))
+    met = met.withColumn("places", F.when(_agree(slot_pairs(F.col("places"))), F.col("places")).otherwise(
+        _in_runs(F.col("aligned.equal"))))
+    both = F.transform("places", lambda i: F.struct(i.alias("asked"), (i + F.col("shift")).alias("found")))
+    fit = F.struct((-F.size("places")).alias("order"), both.alias("places"), slot_pairs(F.col("places")).alias("pairs"))
+    return met.select("doc_id", "item_id", "question", "length", "shift", fit.alias("fit")).where("fit.order < 0")
+
+
+def _joined(compared: DataFrame) -> DataFrame:
+    """What each occurrence of a question covers, with words put in or left out: ``places`` and ``pairs``.
+
+    Such words shift the rest, so an occurrence may agree in parts. Parts
+    count together if they are shifted by less than the question's length, and
+    each is added to the larger ones only if their slot values agree, and with
+    no word of the document that already stands for another. Every shift lies
+    in two overlapping ranges, so that no range's border parts an occurrence.
+    """
+    near = F.explode(F.array(F.floor(F.col("shift") / F.col("length")) * 2,
+                             F.floor(F.col("shift") / F.col("length") + 0.5) * 2 + 1)).alias("range")
+    parts = compared.select("doc_id", "item_id", "question", "length", near, "fit").groupBy(
+        "doc_id", "item_id", "question", "length", "range").agg(F.sort_array(F.collect_set("fit")).alias("fits"))
+
+    def add(whole: Column, part: Column) -> Column:
+        pairs = F.array_union(whole["pairs"], part["pairs"])
+        unused = F.filter(part["places"], lambda p: ~F.array_contains(whole["places"]["found"], p["found"]))
+        both = F.struct(part["order"].alias("order"), F.array_union(whole["places"], unused).alias("places"), pairs.alias("pairs"))
+        return F.when(_agree(pairs), both).otherwise(whole)
+
+    return parts.withColumn("whole", F.aggregate("fits", F.get("fits", F.lit(0)), add)).select(
+        "doc_id", "item_id", "length", "whole.places", "whole.pairs")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """One row ``(doc_id, item_id, coverage, n_changed)`` per document and benchmark question it holds.
 
     ``coverage`` is the share of the question's words that agree in runs of
-    five or more, at least ``COVERED``, and ``n_changed`` how many slot values
-    differ where most of the question agrees. Questions under five words or of
+    five or more in one occurrence, at least ``COVERED``, and ``n_changed`` how
+    many slot values differ there. Questions under five words or of
     nothing but numbers can't be told from chance and are skipped, as are NULL
-    texts. Rows that repeat a ``doc_id`` count together, and extra columns are
-    ignored.
+    texts. Rows that repeat a ``doc_id`` count together, extra columns are
+    ignored, and no documents or no questions give no rows.
     """
     questions = _read(benchmark, "item_id").where(F.size("template") >= SHINGLE_WORDS).select(
         "item_id", "template", "words", F.monotonically_increasing_id().alias("question"))
@@ -127,13 +161,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: in
         met = windows.select("doc_id", "at", "hash").join(lookups, "hash").select(
             F.col("doc_id").alias("held_by"), "question", shift).distinct()
         met = met.join(texts, F.col("held_by").eqNullSafe(F.col("doc_id"))).join(questions, "question")
-    best = F.min(F.struct(-F.size(F.coalesce("places", "equal")), "changed"))["changed"]
-    covered = lambda places: F.size(F.array_distinct(F.flatten(F.collect_set(places))))
-    leaks = _compared(met).groupBy("doc_id", "item_id", "question", "length").agg(
-        F.greatest(covered("places"), covered("equal")).alias("covered"), best.cast("long").alias("n_changed"))
-    leaks = leaks.withColumn("coverage", F.col("covered") / F.col("length")).where(F.col("coverage") >= COVERED)
-    # An item_id that names several questions gives one row.
-    return leaks.groupBy("doc_id", "item_id").agg(
+    leaks = _joined(_compared(met)).select(
+        "doc_id", "item_id", (F.size(F.array_distinct("places.asked")) / F.col("length")).alias("coverage"),
+        F.size(F.filter("pairs", lambda p: p["asked"] != p["found"])).cast("long").alias("n_changed"))
+    # Each occurrence gives a row, and so does each question of one item_id.
+    return leaks.where(F.col("coverage") >= COVERED).groupBy("doc_id", "item_id").agg(
         F.max("coverage").alias("coverage"), F.min("n_changed").alias("n_changed"))
 
 

@@ -234,6 +234,7 @@ def remove_repeats(documents: DataFrame, group_limit: int = GROUP_LIMIT) -> Data
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
-    """What :func:`remove_repeats` removes per document, with a digest of the text that is left."""
-    return remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans",
-                                            F.sha2("kept", 256).alias("kept_sha256"))
+    """What :func:`remove_repeats` removes per document, whether that changed it, and a digest of the text that is left."""
+    return remove_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("changed"))
