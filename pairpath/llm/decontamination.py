@@ -155,8 +155,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, broadcast_windows: in
     windows = windows.withColumn("hash", F.explode(F.array("hash", F.nullif("plain", "hash")))).drop("plain")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     if lookups.count() <= broadcast_windows:
-        met = windows.join(F.broadcast(lookups), "hash").select("doc_id", "words", "template", "question", shift).join(
-            F.broadcast(questions), "question")
+        met = windows.join(F.broadcast(lookups), "hash").join(F.broadcast(questions), "question")
+        # Where the window before agrees word by word, it has been met at the same shift, and one comparison is enough.
+        before = (F.col("at") > 0) & (F.col("item_at") > 0) & (
+            F.slice("words", F.greatest("at", F.lit(1)), SHINGLE_WORDS)
+            == F.slice("item_words", F.greatest("item_at", F.lit(1)), SHINGLE_WORDS))
+        met = met.where(~before).select("doc_id", "words", "template", "question", "item_id", "item_words", "item_template", shift)
     else:
         met = windows.select("doc_id", "at", "hash").join(lookups, "hash").select(
             F.col("doc_id").alias("held_by"), "question", shift).distinct()
