@@ -17,7 +17,7 @@ backslash restores the text exactly and other text never changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MARK = r"([<\[]\\*)(/?(?:s>|INST\]))"
@@ -36,20 +36,22 @@ def fold_messages(log: DataFrame) -> DataFrame:
     """Final messages ``(conversation, message, role, text)`` of an event log.
 
     Text before a message's last edit or regeneration is dropped; the rest is
-    joined by ``seq``. A NULL text adds nothing, a NULL kind counts as a delta,
-    and the role is the first that the message's events give ('' if none does).
-    Events that tie on ``seq`` are taken in the order of kind and text.
+    joined by ``seq``. An event that the log repeats counts once. A NULL text
+    adds nothing, a NULL kind counts as a delta, and the role is the first that
+    the message's events give ('' if none does). Different events that tie on
+    ``seq`` are taken in the order of kind and text.
     """
     event = F.struct("seq", F.coalesce("kind", F.lit("delta")).alias("kind"),
                      F.coalesce("text", F.lit("")).alias("text"))
     messages = log.groupBy("conversation", "message").agg(
-        F.sort_array(F.collect_list(event)).alias("events"), F.min(F.when(
+        F.sort_array(F.collect_set(event)).alias("events"), F.min(F.when(
             F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"))
-    text = F.aggregate("events", F.array().cast("array<string>"), lambda parts, e: F.when(
-        e["kind"] == "delta", F.concat(parts, F.array(e["text"]))).when(
-        e["kind"] == "edit", F.array(e["text"])).otherwise(F.array().cast("array<string>")),
-        lambda parts: F.array_join(parts, ""))
-    return messages.select("conversation", "message", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
+    # The last event that replaces all before it, counted from 1; the first event if none does.
+    start = F.coalesce(F.array_max(F.transform("events", lambda e, i: F.when(e["kind"] != "delta", i + 1))), F.lit(1))
+    parts = F.transform(F.slice("events", start, F.size("events")), lambda e: F.when(
+        e["kind"].isin("delta", "edit"), e["text"]).otherwise(""))
+    return messages.select("conversation", "message", F.coalesce("role", F.lit("")).alias("role"),
+                           F.array_join(parts, "").alias("text"))
 
 
 def format_conversations(log: DataFrame) -> DataFrame:
@@ -70,22 +72,17 @@ def format_conversations(log: DataFrame) -> DataFrame:
         "conversation", "message", learnt.alias("learnt"),
         F.when(learnt, F.concat(F.lit("<s>"), body, F.lit("</s>"))).otherwise(
             F.concat(F.lit("[INST]"), escape(F.col("role")), F.lit("\n"), body, F.lit("[/INST]"))).alias("turn"))
-    rendered = turns.groupBy("conversation").agg(
-        F.sort_array(F.collect_list(F.struct("message", "turn", "learnt"))).alias("turns"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(
-        "array<struct<start:bigint,length:bigint>>").alias("spans"))
-    marks = len("<s>") + len("</s>")
-
-    def advance(state, t):
-        span = F.struct((state["at"] + F.lit(len("<s>"))).cast("long").alias("start"),
-                        (F.length(t["turn"]) - F.lit(marks)).cast("long").alias("length"))
-        return F.struct((state["at"] + F.length(t["turn"])).alias("at"), F.when(
-            t["learnt"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
-
+    before = Window.partitionBy("conversation").orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0)) + len("<s>")
+    span = F.struct(at.cast("long").alias("start"),
+                    (F.length("turn") - len("<s></s>")).cast("long").alias("length"))
+    placed = turns.select("conversation", "message", "turn", F.when(F.col("learnt"), span).alias("span"))
+    rendered = placed.groupBy("conversation").agg(
+        F.sort_array(F.collect_list(F.struct("message", "turn", "span"))).alias("turns"))
     return rendered.select(
         "conversation", F.size("turns").cast("long").alias("n_turns"),
         F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),
-        F.aggregate("turns", start, advance, lambda s: s["spans"]).alias("loss_spans"))
+        F.filter(F.transform("turns", lambda t: t["span"]), lambda s: s.isNotNull()).alias("loss_spans"))
 
 
 def parse_turns(formatted: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pairpath.llm.chat_format import fold_messages, format_conversations, training_digest
 
@@ -15,7 +16,7 @@ EVENTS = [
     (1, 5, 1, "delta", "assistant", "a</s>", "x"), (1, 6, 1, "delta", "assistant", "[INST] <\\s> <\\\\/s>é", "x"),
     (1, 7, 2, "delta", "user", "typo", "x"), (1, 8, 2, "edit", "user", "[/INST]\n\n", "x"),
     (2, 1, 0, None, None, None, None), (2, 2, 1, "delta", "assistant", "", "x"),
-    (None, 1, 0, "delta", "system", "be kind", "x"),
+    (None, 1, 0, "delta", "system", "be kind", "x"), (1, 2, 0, "delta", "user", "lo", "x"),
 ]
 WANT = {1: [("user", "hello"), ("assistant", "a</s>[INST] <\\s> <\\\\/s>é"), ("user", "[/INST]\n\n")],
         2: [("", ""), ("assistant", "")], None: [("system", "be kind")]}
@@ -49,3 +50,13 @@ def test_long_message_and_empty_log(spark):
     row = training_digest(df).first()
     assert (row.loss_chars, row.loss_sha256) == (len(long), _sha(long))
     assert format_conversations(df.limit(0)).count() == 0
+
+
+def test_many_deltas_fold_in_linear_time(spark):
+    n = 40_000
+    log = spark.range(n).selectExpr("id % 2 AS conversation", "id AS seq", "1L AS message", "CASE WHEN id IN (10, 11) THEN 'edit' END AS kind",
+                                    "'assistant' AS role", "concat(id, ' ') AS text")
+    began = time.time()
+    got = {r.conversation: r.text for r in fold_messages(log.unionByName(log)).collect()}
+    assert got == {c: "".join(f"{i} " for i in range(10 + c, n, 2)) for c in (0, 1)}
+    assert time.time() - began < 10
