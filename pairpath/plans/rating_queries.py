@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import rating_stats as stats
 from pairpath.operators import rating_models as models
-from pairpath.operators import incremental, liking_patterns, ratings, similarity
+from pairpath.operators import incremental, liking_patterns, ratings, recommendation_quality as quality, similarity
 from pairpath.session import scratch_dir
 from pairpath.sources.tables import read_table
 
@@ -358,3 +358,39 @@ def movie_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_rating_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return liking_patterns.frequent_rating_sequences(_events(spark, tables_dir))
+
+
+_TRAINING_SQL = """
+SELECT user_id, movie_id, rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) AS rn
+  FROM rating_events WHERE rated_at < TIMESTAMPTZ '2026-06-01 00:00:00+00') WHERE rn = 1 AND rating IS NOT NULL
+"""
+
+RECOMMENDATION_QUALITY_SQL = f"""
+WITH t AS MATERIALIZED ({_TRAINING_SQL}),
+new AS MATERIALIZED (
+  SELECT DISTINCT user_id, movie_id FROM rating_events e
+  WHERE rated_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND rating IS NOT NULL AND user_id IN (SELECT user_id FROM t)
+    AND NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = e.user_id AND t.movie_id = e.movie_id)),
+u AS (SELECT DISTINCT user_id FROM new),
+s AS (SELECT a.movie_id AS m, b.movie_id AS j,
+             sum(a.rating::DOUBLE * b.rating) / (sqrt(sum(a.rating::DOUBLE * a.rating)) * sqrt(sum(b.rating::DOUBLE * b.rating))) AS s
+      FROM t a JOIN t b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2
+      HAVING count(*) >= 3 AND sum(a.rating::DOUBLE * a.rating) > 0 AND sum(b.rating::DOUBLE * b.rating) > 0),
+scores AS (
+  SELECT 'item_based' AS method, user_id, s.m AS movie_id, round(sum(s * rating) / sum(abs(s)), 9) AS score
+  FROM t JOIN u USING (user_id) JOIN s ON s.j = t.movie_id GROUP BY ALL HAVING sum(abs(s)) > 0
+  UNION ALL
+  SELECT 'popular', user_id, movie_id, n FROM u, (SELECT movie_id, count(*) AS n FROM t GROUP BY 1)),
+top AS (SELECT * FROM scores WHERE NOT EXISTS (
+          SELECT 1 FROM t WHERE t.user_id = scores.user_id AND t.movie_id = scores.movie_id)
+        QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY score DESC, movie_id) <= 10),
+hits AS (SELECT method, count(*) AS n_hits, count(DISTINCT user_id) AS lucky FROM top JOIN new USING (user_id, movie_id) GROUP BY 1)
+SELECT method, (SELECT count(*) FROM u) AS n_users, CAST(coalesce(n_hits, 0) AS BIGINT) AS n_hits,
+       coalesce(lucky, 0) / nullif((SELECT count(*) FROM u), 0) AS hit_rate
+FROM (VALUES ('popular'), ('item_based')) AS v(method) LEFT JOIN hits USING (method)
+"""
+
+
+def recommendation_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.recommendation_quality(_events(spark, tables_dir))
