@@ -1,8 +1,8 @@
 """Quality classifier by importance resampling with hashed n-gram models.
 
 One model describes target text, documents judged good; the other describes
-raw text, all judged documents. A document's weight is the log ratio of the two
-over its distinct grams, and documents are sampled without replacement by
+raw text, all documents. A document's weight is the log ratio of the two over
+its distinct grams, and documents are sampled without replacement by
 adding Gumbel noise to the weights and taking the largest. Counting a gram
 once per document and near-copies once keeps a single odd document from
 deciding what is normal.
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,10 @@ from pairpath.functions.ranking import stored
 from pairpath.llm.grams import gram_buckets
 
 BUCKET_BITS = 20
-# The models are fitted on at most this many judged documents.
+# The target model is fitted on at most this many judged documents; the raw-text model counts all documents.
 FIT_DOCUMENTS = 50_000
 SMOOTHING = 1.0
-# A gram counts once its share of good documents is this many standard deviations from the usual share.
+# A gram counts once its good documents are this many standard deviations from the number expected.
 SIGNIFICANCE = 5.0
 CUTOFF = -1.0
 TEMPERATURE = 0.1
@@ -37,11 +37,13 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
 
 
 def fit_weights(documents: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> np.ndarray:
-    """Log ratio of target to raw text for every gram bucket, 0 where the judged documents show no difference.
+    """Log ratio of target to raw text for every gram bucket, 0 where the two show no difference.
 
     A judgement is good with ``quality`` 1 and no ``toxic`` mark, and bad with
-    ``quality`` 0 or ``toxic`` 1; others are ignored. Documents are drawn by a
-    hash of their id.
+    ``quality`` 0 or ``toxic`` 1; others are ignored. Judged documents are drawn
+    by a hash of their id. A gram tells the two apart if good documents hold it
+    unusually often or rarely among the judged ones or among all, so that junk
+    of a kind that nobody judged counts too.
     """
     bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
     judged = labels.where(bad | (F.col("quality") == 1)).select("doc_id", (~bad).cast("int").alias("good"))
@@ -57,22 +59,29 @@ def fit_weights(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
                 [batch.column("good"), pa.array([g[:4].tobytes() for g in grams], pa.binary()), batch.column("doc_id"),
                  pa.array(grams, pa.list_(pa.int32()))], names=schema.names)
 
-    # The sample has a fixed bound, so it can be broadcast. Of near-copies the least doc_id counts, so reruns agree.
-    sample = documents.select("doc_id", "text").join(F.broadcast(judged), "doc_id").select(
-        "good", "doc_id", "text").mapInArrow(run, schema).groupBy("good", "first").agg(
-        F.min(F.struct("doc_id", "grams"))["grams"].alias("grams"))
-    sample = stored(sample, "quality")
-    total, good = sample.agg(F.count(F.lit(1)), F.sum("good")).first()
+    # The judgements have a fixed bound, so they can be broadcast. Of near-copies the least doc_id counts, so reruns agree.
+    counted = documents.select("doc_id", "text").join(F.broadcast(judged), "doc_id", "left").select(
+        "good", "doc_id", "text").mapInArrow(run, schema).groupBy("first").agg(
+        F.min(F.struct("doc_id", "good", "grams")).alias("one"))
+    counted = stored(counted.select("one.good", "one.grams"), "quality")
+    n_all, n_judged, n_good = counted.agg(F.count(F.lit(1)), F.count("good"), F.sum("good")).first()
     weights = np.zeros(1 << BUCKET_BITS)
-    if not good or good == total:
+    if not n_good or n_good == n_judged:
         return weights
-    usual = good / total
-    counts = sample.select("good", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"))
-    surprise = F.abs(F.col("good") - usual * F.col("n")) / F.sqrt(F.col("n") * (usual * (1 - usual)))
+    counts = counted.select("good", F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.count(F.lit(1)).alias("n"), F.count("good").alias("judged"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+
+    def surprising(held: str, share: float) -> Column:
+        spread = F.col(held) * (share * (1 - share))
+        return (F.col(held) > 0) & (F.pow(F.col("good") - share * F.col(held), 2) >= SIGNIFICANCE ** 2 * spread)
+
     # At most one row per bucket, whatever the number of documents.
-    rows = counts.where(surprise >= SIGNIFICANCE).toPandas()
-    weights[rows["gram"]] = np.log((rows["good"] + SMOOTHING * usual) / (rows["n"] + SMOOTHING) / usual)
+    usual = n_good / n_judged
+    rows = counts.where(surprising("judged", usual) | surprising("n", n_good / n_all)).toPandas()
+    smoothing = SMOOTHING * usual
+    # Judged documents are raw text too: the good ones expected from all are never fewer than from the judged.
+    expected = np.maximum(rows["n"] * (n_good / n_all), rows["judged"] * usual)
+    weights[rows["gram"]] = np.log((rows["good"] + smoothing) / (expected + smoothing))
     return weights
 
 

@@ -129,6 +129,18 @@ def test_held_out_documents_are_judged_right(spark):
     assert quality.resample(df.limit(0), labels).count() == 0
 
 
+def test_junk_that_nobody_judged_is_dropped(spark):
+    # Invented junk: a word that no judged document holds.
+    rng = random.Random(9)
+    rows = [(i, _prose(rng, i % 4 == 0) + (" casino" if i >= 2000 and i % 5 == 1 else "")) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(2000)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in quality.resample(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    junk = [i for i, text in rows if "casino" in text]
+    clean = [i for i in range(4000) if i % 4 and i not in set(junk)]
+    assert sum(got[i] for i in junk) / len(junk) < 0.05
+    assert sum(got[i] for i in clean) / len(clean) > 0.95
+
+
 def test_weights_do_not_depend_on_the_order_of_rows(spark):
     # Invented texts: near-copies that begin alike, so only one of each group counts.
     rng = random.Random(4)
