@@ -4,8 +4,8 @@ One model describes target text, documents judged good; the other describes
 raw text, all documents. A document's weight is the log ratio of the two over
 its distinct grams, and documents are sampled without replacement by
 adding Gumbel noise to the weights and taking the largest. Counting a gram
-once per document and near-copies once keeps a single odd document from
-deciding what is normal.
+once per document and large groups of near-copies once keeps a single odd
+document from deciding what is normal.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from pairpath.llm.grams import gram_buckets
 BUCKET_BITS = 20
 # The target model is fitted on at most this many judged documents; the raw-text model counts all documents.
 FIT_DOCUMENTS = 50_000
+# A group of near-copies that holds more than one in this many documents counts as one document.
+COPY_GROUPS = 10_000
+# Documents are counted in whole parts of this size, so that sums don't depend on their order.
+WHOLE = 1 << 24
 SMOOTHING = 1.0
 # A gram counts once its good documents are this many standard deviations from the number expected.
 SIGNIFICANCE = 5.0
@@ -36,6 +40,11 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
     return (t.as_py() or b"" for t in column.cast(pa.binary()))
 
 
+def _first(grams: np.ndarray) -> bytes:
+    """The least gram buckets of a text, which near-copies mostly share."""
+    return grams[:4].tobytes()
+
+
 def fit_weights(documents: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> np.ndarray:
     """Log ratio of target to raw text for every gram bucket, 0 where the two show no difference.
 
@@ -45,31 +54,47 @@ def fit_weights(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
     unusually often or rarely among the judged ones or among all, so that junk
     of a kind that nobody judged counts too.
     """
+    spark = documents.sparkSession
     bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
-    judged = labels.where(bad | (F.col("quality") == 1)).select("doc_id", (~bad).cast("int").alias("good"))
-    judged = judged.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(fit_documents)
+    judged = labels.where(bad | (F.col("quality") == 1)).groupBy("doc_id").agg(F.min((~bad).cast("int")).alias("good"))
+    judged = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents)
 
-    schema = T.StructType([T.StructField("good", T.IntegerType()), T.StructField("first", T.BinaryType()),
-                           documents.schema["doc_id"], T.StructField("grams", T.ArrayType(T.IntegerType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = [_first(gram_buckets(t, BUCKET_BITS)) for t in _texts(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.binary())], names=["first"])
+
+    copies = stored(documents.select("text").mapInArrow(begin, "first binary").groupBy("first").agg(
+        F.count(F.lit(1)).alias("n")), "quality")
+    total = copies.agg(F.sum("n")).first()[0] or 0
+    # Groups above this size number fewer than COPY_GROUPS, whatever the number of documents.
+    large = copies.where((F.col("n") > 1) & (F.col("n") * COPY_GROUPS > total)).collect()
+    portion = spark.sparkContext.broadcast({bytes(r["first"]): max(1, WHOLE // r["n"]) for r in large})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more cell than buckets holds the documents themselves.
+        held = np.zeros((3, (1 << BUCKET_BITS) + 1), np.int64)
         for batch in batches:
-            grams = [gram_buckets(t, BUCKET_BITS) for t in _texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("good"), pa.array([g[:4].tobytes() for g in grams], pa.binary()), batch.column("doc_id"),
-                 pa.array(grams, pa.list_(pa.int32()))], names=schema.names)
-
-    # The judgements have a fixed bound, so they can be broadcast. Of near-copies the least doc_id counts, so reruns agree.
-    counted = documents.select("doc_id", "text").join(F.broadcast(judged), "doc_id", "left").select(
-        "good", "doc_id", "text").mapInArrow(run, schema).groupBy("first").agg(
-        F.min(F.struct("doc_id", "good", "grams")).alias("one"))
-    counted = stored(counted.select("one.good", "one.grams"), "quality")
-    n_all, n_judged, n_good = counted.agg(F.count(F.lit(1)), F.count("good"), F.sum("good")).first()
+            for text, good in zip(_texts(batch.column("text")), batch.column("good").to_pylist()):
+                grams = gram_buckets(text, BUCKET_BITS)
+                part = portion.value.get(_first(grams), WHOLE)
+                grams = np.append(grams, 1 << BUCKET_BITS)
+                for row in held[:1 if good is None else 2 + good]:
+                    row[grams] += part
+        found = np.nonzero(held[0])[0]
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *(pa.array(row[found]) for row in held)],
+                                         names=["gram", "n", "judged", "good"])
+
+    # The judgements have a fixed bound, so they can be broadcast.
+    counts = documents.select("doc_id", "text").join(F.broadcast(judged), "doc_id", "left").select("text", "good").mapInArrow(
+        count, "gram int, n long, judged long, good long").groupBy("gram").agg(
+        *[(F.sum(c) / F.lit(float(WHOLE))).alias(c) for c in ("n", "judged", "good")])
+    counts = stored(counts, "quality")
     weights = np.zeros(1 << BUCKET_BITS)
+    documents_held = counts.where(F.col("gram") == 1 << BUCKET_BITS).select("n", "judged", "good").first()
+    n_all, n_judged, n_good = documents_held or (0, 0, 0)
     if not n_good or n_good == n_judged:
         return weights
-    counts = counted.select("good", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.count(F.lit(1)).alias("n"), F.count("good").alias("judged"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
 
     def surprising(held: str, share: float) -> Column:
         spread = F.col(held) * (share * (1 - share))
@@ -77,7 +102,8 @@ def fit_weights(documents: DataFrame, labels: DataFrame, fit_documents: int = FI
 
     # At most one row per bucket, whatever the number of documents.
     usual = n_good / n_judged
-    rows = counts.where(surprising("judged", usual) | surprising("n", n_good / n_all)).toPandas()
+    rows = counts.where(F.col("gram") < 1 << BUCKET_BITS).where(
+        surprising("judged", usual) | surprising("n", n_good / n_all)).toPandas()
     smoothing = SMOOTHING * usual
     # Judged documents are raw text too: the good ones expected from all are never fewer than from the judged.
     expected = np.maximum(rows["n"] * (n_good / n_all), rows["judged"] * usual)
