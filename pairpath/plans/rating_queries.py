@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairpath.operators import rating_stats as stats
 from pairpath.operators import rating_models as models
-from pairpath.operators import incremental, liking_patterns, ratings, recommendation_quality as quality, similarity
+from pairpath.operators import (coordination, incremental, liking_patterns, ratings, recommendation_quality as quality,
+                                similarity)
 from pairpath.session import scratch_dir
 from pairpath.sources.tables import read_table
 
@@ -360,6 +361,27 @@ def frequent_rating_sequences(spark: SparkSession, tables_dir: str) -> DataFrame
     return liking_patterns.frequent_rating_sequences(_events(spark, tables_dir))
 
 
+COORDINATED_RATERS_SQL = f"""
+WITH RECURSIVE cur AS ({CURRENT_RATINGS_SQL}),
+partner AS (
+  SELECT a.user_id AS a, b.user_id AS b FROM cur a JOIN cur b
+    ON a.movie_id = b.movie_id AND a.rating = b.rating AND a.user_id <> b.user_id
+    AND abs(epoch_us(a.rated_at) - epoch_us(b.rated_at)) <= 21600000000
+  GROUP BY 1, 2 HAVING count(*) >= 2),
+joined(a, b) AS (
+  SELECT a, a FROM partner
+  UNION
+  SELECT joined.a, partner.b FROM joined JOIN partner ON partner.a = joined.b),
+named AS (SELECT a, min(b) AS group_id FROM joined GROUP BY a)
+SELECT a AS user_id, group_id, count(*) AS n_partners FROM partner JOIN named USING (a) GROUP BY 1, 2
+"""
+
+
+def coordinated_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who at least twice gave a movie the same rating as another user within six hours."""
+    return coordination.coordinated_raters(_current(spark, tables_dir), max_gap_hours=6, min_common=2)
+
+
 _TRAINING_SQL = """
 SELECT user_id, movie_id, rating FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) AS rn
