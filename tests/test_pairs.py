@@ -8,6 +8,7 @@ import re
 import pytest
 
 from pairpath.operators import ratings, similarity
+from pairpath.operators.incremental import StoredPairs
 
 SCHEMA = "user_id string, movie_id string, rating int"
 
@@ -43,3 +44,15 @@ def test_sums_of_extreme_ratings_are_exact(spark):
     a, b = [r for _, m, r in rows if m == "a"], [r for _, m, r in rows if m == "b"]
     dot = lambda x, y: sum(i * j for i, j in zip(x, y, strict=True))
     assert [int(v) for v in row[2:]] == [4, sum(a), sum(b), dot(a, a), dot(b, b), dot(a, b)]
+
+
+def test_pairs_of_a_single_batch_are_read_without_a_join(spark, tmp_dir):
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    pairs = StoredPairs(spark, tmp_dir)
+    pairs.replace(0, rows.select("user_id").distinct(), rows)
+    assert "user_id" not in _exchanges(pairs.co_ratings())
+    whole = sorted(ratings.co_ratings(rows).collect())
+    assert sorted(pairs.co_ratings().collect()) == whole
+    # A second batch replaces the pairs of one user.
+    pairs.replace(1, rows.select("user_id").distinct().where("user_id = 'u1'"), rows.where("user_id <> 'u1'"))
+    assert sorted(pairs.co_ratings().collect()) == sorted(ratings.co_ratings(rows.where("user_id <> 'u1'")).collect())
