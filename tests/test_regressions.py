@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,29 @@ def test_negative_cycles(spark):
     assert set(flags(edges.limit(0)).values()) == {False}
 
 
+def test_negative_cycles_of_random_graphs(spark, monkeypatch):
+    rounds = []
+    search = paths.bellman_ford
+    monkeypatch.setattr(paths, "bellman_ford", lambda *a, **kw: rounds.append(search(*a, **kw)) or rounds[-1])
+    rng = random.Random(5)
+    # 20 separate made-up graphs of 7 nodes, and a long chain without negative links that takes no rounds.
+    links = {(f"{g}-{rng.randrange(7)}", f"{g}-{rng.randrange(7)}"): rng.randint(-2, 5) for g in range(20) for _ in range(11)}
+    links |= {(f"c{i}", f"c{i + 1}"): 1 for i in range(60)}
+    nodes = sorted({n for link in links for n in link})
+    dist = {(a, b): links.get((a, b), float("inf")) for a in nodes for b in nodes}
+    near = lambda n: [m for m in nodes if m.split("-")[0] == n.split("-")[0]] if "-" in n else []
+    for via in nodes:
+        for a in near(via):
+            for b in near(via):
+                dist[a, b] = min(dist[a, b], dist[a, via] + dist[via, b])
+    on_cycle = {n for n in nodes if dist[n, n] < 0}
+    want = {n: n in on_cycle or any(dist[n, c] < float("inf") for c in on_cycle) for n in nodes}
+    edges = spark.createDataFrame([(a, b, w) for (a, b), w in links.items()], EDGES)
+    got = paths.negative_cycle_check(edges, spark.createDataFrame([(n,) for n in nodes], "source string")).collect()
+    assert {r.source: r.has_negative_cycle for r in got} == want and len(set(want.values())) == 2
+    assert rounds[0].rounds < 15
+
+
 def test_a_route_counts_once_per_link(spark):
     routes = spark.createDataFrame([(["a", "b", "c", "b", "c"],), (["a", "b"],)], "path array<string>")
     assert {(r.src, r.dst): r.n_routes for r in paths.route_link_usage(routes).collect()} == {
