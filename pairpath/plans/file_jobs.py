@@ -102,15 +102,13 @@ def shortest_paths_resumable(edge_df: DataFrame, source: str, state_dir: str,
     """
     spark = edge_df.sparkSession
     edges_cached = edge_df.select("src", "dst", "weight").persist()
-    v = P.count_nodes(edges_cached)
 
     def stop(k: int) -> None:
         if stop_after_round is not None and k >= stop_after_round:
             raise InterruptedError(f"stopped after round {k}")
 
-    result = P.bellman_ford(edges_cached, P.sources_frame(spark, [source]), max(v - 1, 0),
-                            store=P.RoundStore(spark, state_dir), on_round=stop)
-    reached = result.walks.select("node", "dist", "path")
+    result = P.search_routes(edges_cached, P.sources_frame(spark, [source]), on_round=stop, folder=state_dir)
+    reached = result.walks().select("node", "dist", "path")
     nodes = L.graph_vertices(edges_cached).where(F.col("node") != F.lit(source))
     return nodes.join(reached, "node", "left").select(
         "node", F.coalesce("dist", F.lit(-1).cast("long")).alias("distance"),
