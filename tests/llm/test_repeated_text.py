@@ -53,6 +53,17 @@ def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_are_joined_without_a_shuffle(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(_texts())], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = remove_repeats(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(doc_id") == 1  # the spans
+
+
 def test_string_order_and_common_prefixes():
     rng = random.Random(1)
     for _ in range(500):
