@@ -37,6 +37,17 @@ def test_pairs_are_shuffled_once_and_whole_for_hot_movies(spark, monkeypatch, sh
     assert got == {pair: sorted(raters, reverse=True) for pair, raters in expected.items()}
 
 
+def test_pairs_are_made_where_they_are_added_up(spark):
+    rows = _rows(40, 60)
+    support = ratings.pair_support(spark.createDataFrame(rows, SCHEMA))
+    assert _exchanges(support)[0] == "cell" and not [k for k in _exchanges(support) if "item" in k]
+    expected = {}
+    for (u, a, _), (v, b, _) in itertools.product(rows, rows):
+        if u == v and a < b:
+            expected[a, b] = expected.get((a, b), 0) + 1
+    assert {(r.item1, r.item2): r.n_raters for r in support.collect()} == expected
+
+
 def test_sums_of_extreme_ratings_are_exact(spark):
     low, high = -(1 << 31), (1 << 31) - 1
     rows = [(u, m, r) for u, a, b in (("u", low, high), ("v", low, low), ("w", high, 3), ("x", -1, 1)) for m, r in (("a", a), ("b", b))]
