@@ -8,10 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pairpath.functions.iteration import RoundTables
 from pairpath.functions.ranking import stored
 from pairpath.operators.links import graph_vertices
 from pairpath.operators.paths import hop_limited_paths
+from pairpath.session import scratch_dir
+
+CORE_SCHEMA = T.StructType([
+    T.StructField("node", T.StringType()), T.StructField("core", T.LongType()), T.StructField("changed", T.BooleanType()),
+])
 
 
 def neighbours(edge_df: DataFrame) -> DataFrame:
@@ -52,22 +59,34 @@ def core_numbers(edge_df: DataFrame) -> DataFrame:
 
     Every node starts with its number of neighbours. It then lowers its number
     to the greatest k for which k neighbours have at least k, until nothing
-    changes. Neighbours are counted per number before they are put in order,
-    so a hub's neighbours never meet in one task.
+    changes. After the first round only nodes with a neighbour that has just
+    fallen below them are looked at. Neighbours are counted per number before
+    they are put in order, so a hub's neighbours never meet in one task. The
+    links are dealt out once; the numbers go to them, never by way of the driver.
     """
-    near = stored(neighbours(edge_df), "core_numbers")
-    cores = stored(near.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("core")), "core_numbers")
+    spark = edge_df.sparkSession
+    near = neighbours(edge_df).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a").persist()
     falling = Window.partitionBy("a").orderBy(F.desc("k"))
-    lowered = True
-    while lowered:
-        joined = near.join(cores.toDF("a", "own"), "a").join(cores.toDF("b", "other"), "b")
-        counted = joined.groupBy("a", "own", F.least("own", "other").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        reached = counted.withColumn("at_least", F.sum("n").over(falling))
-        after = reached.groupBy(F.col("a").alias("node"), "own").agg(F.max(F.least("k", "at_least")).alias("core"))
-        after = stored(after, "core_numbers")
-        lowered = not after.where("core < own").isEmpty()
-        cores = after.select("node", "core")
-    return graph_vertices(edge_df).join(cores, "node", "left").select("node", F.coalesce("core", F.lit(0).cast("long")).alias("core"))
+    rounds, k = RoundTables(spark, scratch_dir(spark, "core_numbers"), CORE_SCHEMA), 0
+    state = rounds.save(0, near.groupBy(F.col("a").alias("node")).agg(
+        F.count(F.lit(1)).alias("core"), F.lit(True).alias("changed")))
+    while rounds.flagged_bytes(k) > 0:
+        cores = lambda node, core: state.select(F.col("node").alias(node), F.col("core").alias(core)).hint("shuffle_hash")
+        fallen = state.where("changed").select(F.col("node").alias("a"), F.col("core").alias("k")).hint("shuffle_hash")
+        told = near.join(fallen, "a").groupBy("b").agg(F.min("k").alias("k")).join(cores("b", "own"), "b").where(
+            "k < own").select(F.col("b").alias("a"), "own")
+        counted = near.join(told.hint("shuffle_hash"), "a").join(cores("b", "other"), "b").groupBy(
+            "a", "own", F.least("own", "other").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        reached = counted.withColumn("at_least", F.sum("n").over(falling)).groupBy("a", "own").agg(
+            F.max(F.least("k", "at_least")).alias("core")).where("core < own")
+        lower = reached.select(F.col("a").alias("node"), F.col("core").alias("lower")).hint("shuffle_hash")
+        k += 1
+        state = rounds.save(k, state.join(lower, "node", "left").select(
+            "node", F.coalesce("lower", "core").alias("core"), F.col("lower").isNotNull().alias("changed")))
+        rounds.drop(k - 1)
+    near.unpersist()
+    return graph_vertices(edge_df).join(state.select("node", "core"), "node", "left").select(
+        "node", F.coalesce("core", F.lit(0).cast("long")).alias("core"))
 
 
 def triangle_counts(edge_df: DataFrame) -> DataFrame:

@@ -70,3 +70,17 @@ def test_cores_triangles_and_forest(spark, seed):
             part = {n: part[a] if p == part[b] else p for n, p in part.items()}
     got = [tuple(r) for r in G.minimum_spanning_forest(df).collect()]
     assert len(got) == len(set(got)) and set(got) == forest
+
+
+def test_core_numbers_never_pass_through_the_driver(spark, monkeypatch):
+    plans, save = [], G.RoundTables.save
+
+    def noted(self, k, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(self, k, df)
+
+    monkeypatch.setattr(G.RoundTables, "save", noted)
+    chain = [(f"n{i}", f"n{i + 1}", 1) for i in range(5)]
+    cores = G.core_numbers(spark.createDataFrame([*chain, ("n0", "n2", 1)], "src string, dst string, weight int"))
+    assert {r.node: r.core for r in cores.collect()} == {f"n{i}": 2 if i < 3 else 1 for i in range(6)}
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
